@@ -94,3 +94,41 @@ def sheet_routing_changes(rows: DataFrame, job_config: DataFrame) -> DataFrame:
         F.countDistinct(F.struct("sent_by", "name", "cc")).cast("bigint").alias("n_variants"))
     return g.filter((F.col("n_rows") >= 2) & (F.col("n_variants") > 1)) \
         .join(job_config.select("job_global_id", "sent_by", "name", "cc"), "job_global_id")
+
+
+def audit_outbox(outbox: DataFrame, excluded: DataFrame, users: DataFrame, limit: int,
+                 interval: int) -> DataFrame:
+    """Outbox rows that break a run's promises, one row per row and failed check.
+
+    Checks: 'excluded' (pair was excluded before the run), 'repeated', 'over_limit', 'rank_gap'
+    (a posting's ranks are not exactly 1..n), 'not_allowed' (nationality) and 'spacing'. Spacing
+    is checked without a global sort: with n messages starting at the earliest send time, every
+    message must sit on its own slot start + interval x k with k in 0..n-1, which is the same as
+    consecutive messages being exactly ``interval`` seconds apart.
+    """
+    from candor.operators.selection import allowed_candidates
+
+    o = outbox.select("job_global_id", "candidate_id", "rec_rank", "send_at")
+    pair = ["job_global_id", "candidate_id"]
+
+    def flag(df: DataFrame, name: str) -> DataFrame:
+        return df.select(*pair).withColumn("check_name", F.lit(name))
+
+    excl = flag(o.join(excluded.select(*pair), pair, "left_semi"), "excluded")
+    rep = flag(o.join(o.groupBy(*pair).count().filter(F.col("count") > 1), pair, "left_semi"), "repeated")
+    over = flag(o.filter(F.col("rec_rank") > limit), "over_limit")
+    ranks = o.groupBy("job_global_id").agg(F.count("*").alias("n"), F.countDistinct("rec_rank").alias("d"),
+                                           F.min("rec_rank").alias("lo"), F.max("rec_rank").alias("hi"))
+    gappy = ranks.filter((F.col("lo") != 1) | (F.col("hi") != F.col("n")) | (F.col("d") != F.col("n")))
+    gap = flag(o.join(gappy.select("job_global_id"), "job_global_id", "left_semi"), "rank_gap")
+    nat = flag(o.join(allowed_candidates(users), "candidate_id", "left_anti"), "not_allowed")
+    bounds = o.agg(F.count("*").alias("n_all"), F.min("send_at").alias("t0"))
+    offs = o.crossJoin(bounds).withColumn(
+        "off", F.unix_micros(F.col("send_at").cast("timestamp")) - F.unix_micros(F.col("t0").cast("timestamp")))
+    step = F.lit(interval * 1_000_000)
+    offs = offs.withColumn("slot", F.floor(F.col("off") / step))
+    taken = offs.groupBy("slot").agg(F.count("*").alias("on_slot"))
+    offs = offs.join(taken, "slot")
+    bad = (F.col("off") % step != 0) | (F.col("slot") >= F.col("n_all")) | (F.col("on_slot") > 1)
+    spacing = flag(offs.filter(bad), "spacing")
+    return excl.unionByName(rep).unionByName(over).unionByName(gap).unionByName(nat).unionByName(spacing).distinct()
