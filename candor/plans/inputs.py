@@ -18,12 +18,13 @@ class RunInputs:
     """
 
     def __init__(self, spark: SparkSession, root: str, ledger: DataFrame | None = None,
-                 docs: DataFrame | None = None):
+                 docs: DataFrame | None = None, replies: DataFrame | None = None):
         self.spark = spark
         self.root = root
         self.tables = Tables(spark, root)
         self._ledger = ledger
         self._docs = docs
+        self._replies = replies
 
     @property
     def jobs(self) -> DataFrame:
@@ -55,7 +56,7 @@ class RunInputs:
 
     @property
     def replies(self) -> DataFrame:
-        return self.tables.read("rec_responses")
+        return self._replies if self._replies is not None else self.tables.read("rec_responses")
 
     @cached_property
     def parsed_docs(self) -> DataFrame:

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -31,7 +31,7 @@ class AttemptStore:
         return f"{self.base}/key={key}"
 
     def _attempts(self, key: str) -> list[str]:
-        hpath, fs = _fs(self.spark, self._key_dir(key))
+        hpath, fs = hadoop_fs(self.spark, self._key_dir(key))
         if not fs.exists(hpath):
             return []
         return sorted(s.getPath().toString() for s in fs.listStatus(hpath) if s.isDirectory())
@@ -39,14 +39,14 @@ class AttemptStore:
     def committed(self, key: str) -> str | None:
         """Path of the first complete attempt of ``key``, if any."""
         for path in self._attempts(key):
-            marker, fs = _fs(self.spark, f"{path}/_SUCCESS")
+            marker, fs = hadoop_fs(self.spark, f"{path}/_SUCCESS")
             if fs.exists(marker):
                 return path
         return None
 
     def keys(self) -> list[str]:
         """Keys that have a complete attempt."""
-        hpath, fs = _fs(self.spark, self.base)
+        hpath, fs = hadoop_fs(self.spark, self.base)
         if not fs.exists(hpath):
             return []
         names = sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
