@@ -44,20 +44,20 @@ def merge_compacted(compacted: DataFrame, new_rows: DataFrame) -> DataFrame:
     batch = new_rows.groupBy("job_id", "candidate_id").agg(
         F.min("recommend_at").alias("b_first"), F.max("recommend_at").alias("b_last"),
         F.count("*").alias("b_rows"), F.collect_set("recommend_at").alias("b_dates"))
-    old = compacted.alias("o")
-    joined = old.join(batch.alias("b"), ["job_id", "candidate_id"], "full")
-    # A batch date counts as new unless it equals an existing first or last date; dates strictly
+    joined = compacted.join(batch, ["job_id", "candidate_id"], "full")
+    # A batch date counts as new unless it equals the stored first or last date; dates strictly
     # between them are not stored, so a merged batch is expected to carry only dates at or after
-    # the last one (as runs do).
-    new_dates = F.size(F.filter(F.coalesce("b_dates", F.array().cast("array<date>")),
-                                lambda d: ~F.coalesce((d == F.col("first_recommended_at"))
-                                                      | (d == F.col("last_recommended_at")), F.lit(False))))
+    # the last one, as runs do. The count is taken before the dates are replaced.
+    known_date = lambda d: F.coalesce((d == F.col("first_recommended_at")) | (d == F.col("last_recommended_at")),
+                                      F.lit(False))
+    joined = joined.withColumn(
+        "b_new_dates", F.size(F.filter(F.coalesce("b_dates", F.array().cast("array<date>")), lambda d: ~known_date(d))))
     return joined.select(
         "job_id", "candidate_id",
         F.least("first_recommended_at", "b_first").alias("first_recommended_at"),
         F.greatest("last_recommended_at", "b_last").alias("last_recommended_at"),
         (F.coalesce("n_rows", F.lit(0)) + F.coalesce("b_rows", F.lit(0))).cast("bigint").alias("n_rows"),
-        (F.coalesce("n_dates", F.lit(0)) + new_dates).cast("bigint").alias("n_dates"))
+        (F.coalesce("n_dates", F.lit(0)) + F.col("b_new_dates")).cast("bigint").alias("n_dates"))
 
 
 def repeat_recommendations(compacted: DataFrame) -> DataFrame:

@@ -48,6 +48,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Version of the layout and meaning of everything written below the checkpoint folder. State
+# written under another version is never reused.
+STATE_VERSION = "3"
+
+
 def work_dir(spark: SparkSession, purpose: str, *inputs: str) -> str:
     """A stable folder for one kind of work over one set of inputs.
 
@@ -55,7 +60,7 @@ def work_dir(spark: SparkSession, purpose: str, *inputs: str) -> str:
     find its earlier outbox and ledger append.
     """
     digest = hashlib.sha1("\x00".join(inputs).encode("utf-8")).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/candor/{purpose}/{digest}"
+    return f"{checkpoint_root(spark)}/candor/v{STATE_VERSION}/{purpose}/{digest}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
