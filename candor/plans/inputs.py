@@ -26,35 +26,35 @@ class RunInputs:
         self._docs = docs
         self._replies = replies
 
-    @property
+    @cached_property
     def jobs(self) -> DataFrame:
         return self.tables.read("jobs", ["id", "global_id"])
 
-    @property
+    @cached_property
     def users(self) -> DataFrame:
         return self.tables.read("users", ["id", "global_id", "nationality"])
 
-    @property
+    @cached_property
     def applications(self) -> DataFrame:
         return self.tables.read("job_applications", ["id", "job_id", "user_id", "status", "created_at"])
 
-    @property
+    @cached_property
     def ledger(self) -> DataFrame:
         return self._ledger if self._ledger is not None else self.tables.read("candidate_recs")
 
-    @property
+    @cached_property
     def staff(self) -> DataFrame:
         return self.tables.read("staff_emails")
 
-    @property
+    @cached_property
     def scores(self) -> DataFrame:
         return self.tables.read("match_scores")
 
-    @property
+    @cached_property
     def docs(self) -> DataFrame:
         return self._docs if self._docs is not None else self.tables.read("sheet_docs")
 
-    @property
+    @cached_property
     def replies(self) -> DataFrame:
         return self._replies if self._replies is not None else self.tables.read("rec_responses")
 
@@ -62,17 +62,21 @@ class RunInputs:
     def parsed_docs(self) -> DataFrame:
         return sheets.parse_documents(self.docs)
 
-    @property
+    @cached_property
     def config_rows(self) -> DataFrame:
         return sheets.config_rows(self.parsed_docs)
 
-    @property
+    @cached_property
     def job_config(self) -> DataFrame:
         return sheets.fold_job_config(self.config_rows)
 
-    @property
+    @cached_property
     def known(self) -> DataFrame:
         return ex.known_keys(self.job_config, self.jobs)
 
-    def exclusion_pairs(self) -> DataFrame:
+    @cached_property
+    def exclusion_pairs_frame(self) -> DataFrame:
         return ex.exclusion_pairs(self.known, self.applications, self.jobs, self.users, self.ledger, self.staff)
+
+    def exclusion_pairs(self) -> DataFrame:
+        return self.exclusion_pairs_frame

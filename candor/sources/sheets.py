@@ -28,11 +28,11 @@ def parse_documents(docs: DataFrame) -> DataFrame:
     values = F.when(variant_type(v) == "OBJECT",
                     F.try_variant_get(v, "$.values", "array<array<string>>"))
     parsed = docs.select("doc_id", "fetched_at", values.alias("grid"))
-    has_grid = F.col("grid").isNotNull() & (F.size("grid") > 0) & F.col("grid")[0].isNotNull()
-    parsed = parsed.withColumn("has_grid", F.coalesce(has_grid, F.lit(False)))
-    header = F.when(F.col("has_grid"), F.col("grid")[0])
-    for name in REQUIRED_HEADERS:
-        parsed = parsed.withColumn(f"pos_{name}", F.coalesce(F.array_position(header, F.lit(name)), F.lit(0)))
+    grid = F.col("grid")
+    has_grid = F.coalesce(grid.isNotNull() & (F.size(grid) > 0) & grid[0].isNotNull(), F.lit(False))
+    header = F.when(has_grid, grid[0])
+    positions = [F.coalesce(F.array_position(header, F.lit(n)), F.lit(0)).alias(f"pos_{n}") for n in REQUIRED_HEADERS]
+    parsed = parsed.select("doc_id", "fetched_at", "grid", has_grid.alias("has_grid"), *positions)
     missing = F.coalesce(*[F.when(F.col(f"pos_{n}") == 0, F.lit(n)) for n in REQUIRED_HEADERS])
     return parsed.select(
         "doc_id", "fetched_at", "grid", *[f"pos_{n}" for n in REQUIRED_HEADERS],
@@ -50,7 +50,8 @@ def grid_rows(parsed: DataFrame) -> DataFrame:
         F.col("grid")[0].alias("header"),
         F.posexplode(F.slice("grid", 2, F.size("grid") - 1)).alias("pos", "cells"),
     )
-    return rows.withColumn("row_no", (F.col("pos") + 1).cast("bigint")).drop("pos")
+    return rows.select("doc_id", "fetched_at", *[f"pos_{n}" for n in REQUIRED_HEADERS], "reason", "header",
+                       "cells", (F.col("pos") + 1).cast("bigint").alias("row_no"))
 
 
 def sheet_grid_rows(docs: DataFrame) -> DataFrame:

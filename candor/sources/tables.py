@@ -32,17 +32,22 @@ def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | N
 
 
 class Tables:
-    """Lazy access to the input tables of one root folder.
+    """Access to the input tables of one root folder.
 
-    ``tables.jobs`` is a fresh scan each time; Spark reuses identical scans inside one plan.
+    Each table's files are listed and its schema read once per instance; projections of it are
+    cheap and Spark prunes columns and reuses identical scans inside one plan.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._scans: dict[str, DataFrame] = {}
 
     def read(self, name: str, columns: list[str] | None = None) -> DataFrame:
-        return read_table(self.spark, self.root, name, columns)
+        if name not in self._scans:
+            self._scans[name] = self.spark.read.parquet(table_path(self.root, name))
+        df = self._scans[name]
+        return df.select(*(columns or TABLE_COLUMNS.get(name, df.columns)))
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLE_COLUMNS:
