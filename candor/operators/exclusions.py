@@ -20,7 +20,10 @@ from candor.functions.json_ids import decode_json_id
 
 
 def known_keys(job_config: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Requested keys that equal some posting's global ID exactly: job_global_id plus config columns."""
+    """Requested keys that equal some posting's global ID exactly: job_global_id plus config columns.
+
+    Key frames passed to the operators below hold each job_global_id once, as the job config does.
+    """
     ids = jobs.select(F.col("global_id").alias("job_global_id"))
     return job_config.join(ids, "job_global_id", "left_semi")
 
@@ -60,11 +63,12 @@ def staff_ids(staff: DataFrame) -> DataFrame:
 
 def history_pairs(keys: DataFrame | None, applications: DataFrame, jobs: DataFrame, users: DataFrame,
                   ledger: DataFrame, with_source: bool = False) -> DataFrame:
-    """Applicant and ledger exclusions (no staff) as distinct (job_global_id, candidate_id) rows.
+    """Applicant and ledger exclusions (no staff) as (job_global_id, candidate_id) rows, repeats kept.
 
     With ``keys`` the postings are restricted first, so only their applications and ledger rows
     are read onward. With ``with_source`` a ``source`` column ('applied' or 'ledger') is kept and
-    rows are distinct per source.
+    rows are distinct per source. Anti-joins need no distinct rows; callers that list pairs take
+    one distinct over everything they union.
     """
     posting_ids = postings_of(keys, jobs) if keys is not None else jobs
     applied = applicant_pairs(applications, posting_ids, users).withColumn("source", F.lit("applied"))
@@ -74,7 +78,7 @@ def history_pairs(keys: DataFrame | None, applications: DataFrame, jobs: DataFra
     pairs = applied.unionByName(led).filter(F.col("candidate_id").isNotNull())
     if with_source:
         return pairs.distinct()
-    return pairs.select("job_global_id", "candidate_id").distinct()
+    return pairs.select("job_global_id", "candidate_id")
 
 
 def staff_pairs(keys: DataFrame, staff: DataFrame) -> DataFrame:
@@ -83,7 +87,7 @@ def staff_pairs(keys: DataFrame, staff: DataFrame) -> DataFrame:
     The output is the product by definition; Spark's planner broadcasts the side whose measured size
     is under the broadcast threshold.
     """
-    return keys.select("job_global_id").distinct().crossJoin(staff_ids(staff))
+    return keys.select("job_global_id").crossJoin(staff_ids(staff))
 
 
 def exclusion_pairs(keys: DataFrame, applications: DataFrame, jobs: DataFrame, users: DataFrame,
@@ -96,7 +100,7 @@ def exclusion_pairs(keys: DataFrame, applications: DataFrame, jobs: DataFrame, u
 def exclusion_sets(keys: DataFrame, pairs: DataFrame) -> DataFrame:
     """Per key, the sorted exclusion array and its length; [] for keys with nobody to exclude."""
     arrays = pairs.groupBy("job_global_id").agg(F.array_sort(F.collect_list("candidate_id")).alias("ids"))
-    out = keys.select("job_global_id").distinct().join(arrays, "job_global_id", "left")
+    out = keys.select("job_global_id").join(arrays, "job_global_id", "left")
     ids = array_default_empty(F.col("ids"))
     return out.select("job_global_id", F.size(ids).cast("bigint").alias("n_excluded"), ids.alias("excluded_ids"))
 
@@ -108,7 +112,7 @@ def job_histories(keys: DataFrame, applications: DataFrame, jobs: DataFrame, use
                .groupBy("job_global_id").agg(F.array_sort(F.collect_list("candidate_id")).alias("applied")))
     recommended = (ledger_decode(ledger).join(keys.select("job_global_id"), "job_global_id", "left_semi")
                    .groupBy("job_global_id").agg(F.array_sort(F.collect_list("candidate_id")).alias("recommended")))
-    out = keys.select("job_global_id").distinct().join(applied, "job_global_id", "left") \
+    out = keys.select("job_global_id").join(applied, "job_global_id", "left") \
         .join(recommended, "job_global_id", "left")
     return out.select("job_global_id", array_default_empty(F.col("applied")).alias("applied"),
                       array_default_empty(F.col("recommended")).alias("recommended"))
@@ -134,7 +138,7 @@ def exclusion_source_counts(keys: DataFrame, applications: DataFrame, jobs: Data
         F.count("*").alias("n_history"),
         F.count_if(F.coalesce("is_staff", F.lit(False))).alias("n_history_staff"),
     )
-    out = keys.select("job_global_id").distinct().join(per_key, "job_global_id", "left").crossJoin(n_staff)
+    out = keys.select("job_global_id").join(per_key, "job_global_id", "left").crossJoin(n_staff)
     z = F.lit(0).cast("bigint")
     return out.select(
         "job_global_id",

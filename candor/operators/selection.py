@@ -130,7 +130,7 @@ def job_shortfall(keys: DataFrame, scores: DataFrame, users: DataFrame, applicat
         return df.groupBy("job_global_id").agg(F.count("*").alias(name))
 
     z = F.lit(0).cast("bigint")
-    out = (keys.select("job_global_id").distinct()
+    out = (keys.select("job_global_id")
            .join(count(scored, "s"), "job_global_id", "left")
            .join(count(nat_ok, "o"), "job_global_id", "left")
            .join(count(elig, "e"), "job_global_id", "left"))

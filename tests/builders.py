@@ -64,4 +64,7 @@ def write_tables(spark: SparkSession, root: str, **tables) -> str:
 
 def rows(df, *cols):
     """Collected rows of ``df`` as sorted tuples of the given columns."""
-    return sorted(tuple(r[c] for c in cols) for r in df.collect())
+    def key(t):
+        return tuple((True, 0) if v is None else (False, v) for v in t)
+
+    return sorted((tuple(r[c] for c in cols) for r in df.collect()), key=key)
