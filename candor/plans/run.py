@@ -89,6 +89,7 @@ def _ledger_rows(outbox: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def _job_status(config: DataFrame, jobs: DataFrame, outbox: DataFrame) -> DataFrame:
+    """'unknown_job' for keys matching no posting, else 'ok' with the messages queued."""
     known = jobs.select(F.col("global_id").alias("job_global_id")).distinct().withColumn("known", F.lit(True))
     counts = outbox.groupBy("job_global_id").agg(F.count("*").alias("n"))
     s = config.select("job_global_id").join(known, "job_global_id", "left").join(counts, "job_global_id", "left")
@@ -99,8 +100,18 @@ def _job_status(config: DataFrame, jobs: DataFrame, outbox: DataFrame) -> DataFr
         F.lit(None).cast("string").alias("error"))
 
 
-def build_outbox(inputs: RunInputs, config: DataFrame, params: RunParams) -> DataFrame:
-    recs = batch.recommendations_for(inputs, params.run_date, params.limit)
+class ScoreRoute:
+    """Candidates from the score table: the best ``limit`` eligible ones per known posting."""
+
+    def select(self, inputs: RunInputs, params: RunParams) -> DataFrame:
+        return batch.recommendations_for(inputs, params.run_date, params.limit)
+
+    def status(self, inputs: RunInputs, config: DataFrame, outbox: DataFrame) -> DataFrame:
+        return _job_status(config, inputs.jobs, outbox)
+
+
+def build_outbox(inputs: RunInputs, config: DataFrame, params: RunParams, route) -> DataFrame:
+    recs = route.select(inputs, params)
     sched = schedule.send_schedule(recs, config, params.start, params.interval_seconds)
     return sched.select(
         F.lit(params.run_id).alias("run_id"), "recommend_at", "job_global_id", "candidate_id", "rec_rank",
@@ -117,9 +128,14 @@ def finish_pending(ws: RunWorkspace) -> None:
 
 
 def execute_run(ws: RunWorkspace, params: RunParams, docs: DataFrame | None = None,
-                stop: str | None = None) -> DataFrame:
-    """Run (or resume) ``params.run_id`` and return its committed outbox."""
+                stop: str | None = None, route=None) -> DataFrame:
+    """Run (or resume) ``params.run_id`` and return its committed outbox.
+
+    ``route`` chooses the candidates (``select``) and labels each requested key (``status``);
+    the score table is the default.
+    """
     spark, run_id = ws.spark, params.run_id
+    route = route or ScoreRoute()
     if ws.outbox.committed(run_id) is None:
         finish_pending(ws)
         inputs = RunInputs(spark, ws.root, ledger=ws.ledger(without=run_id), docs=docs)
@@ -127,7 +143,7 @@ def execute_run(ws: RunWorkspace, params: RunParams, docs: DataFrame | None = No
         config = ws.config.ensure(run_id, lambda: inputs.job_config)
         if stop == "before_outbox":
             raise RunInterrupted(stop)
-        outbox = build_outbox(inputs, config, params)
+        outbox = build_outbox(inputs, config, params, route)
         if stop == "during_outbox":
             try:
                 ws.outbox.write(_crash_midway(outbox, "payload"), run_id)
@@ -147,9 +163,9 @@ def execute_run(ws: RunWorkspace, params: RunParams, docs: DataFrame | None = No
         ws.ledger_appends.write(rows, run_id)
     if stop == "after_ledger":
         raise RunInterrupted(stop)
-    config = ws.config.read(run_id)
-    jobs = read_table(spark, ws.root, "jobs", ["global_id"])
-    ws.status.ensure(run_id, lambda: _job_status(config, jobs, outbox))
+    if ws.status.committed(run_id) is None:
+        inputs = RunInputs(spark, ws.root, ledger=ws.ledger(without=run_id), docs=docs)
+        ws.status.write(route.status(inputs, ws.config.read(run_id), outbox), run_id)
     return outbox.select(*OUTBOX_COLUMNS)
 
 

@@ -74,3 +74,23 @@ def test_batch_inference_captures_errors_per_posting(spark, scratch):
     assert set(out) == {"j1", "j2", "j3"}
     assert out["j2"]["response"] is None and "no answer" in out["j2"]["error"]
     assert json.loads(out["j1"]["response"])["echo"] == "j1" and out["j1"]["error"] is None
+
+
+def test_recommender_route_run_writes_outbox_status_and_ledger(spark, scratch):
+    from candor.plans import run
+    from candor.plans.recommender import RecommenderRoute
+    replies = [("j1", 200, _reply("u9", "u8")), ("j1", 200, _reply("u1", "u2", "u1", "u3")),
+               ("j2", 200, _reply("u1")), ("j2", 502, "Bad Gateway")]
+    root = _case(spark, scratch, replies)
+    ws = run.RunWorkspace(spark, root, f"{scratch}/route")
+    outbox = run.execute_run(ws, run.RunParams(), route=RecommenderRoute())
+    got = rows(outbox, "job_global_id", "candidate_id", "rec_rank")
+    assert got == [("j1", "u1", 1), ("j1", "u3", 2)]
+    assert json.loads(outbox.collect()[0]["payload"])["job_global_id"] == "j1"
+    status = rows(ws.status.read("run-1"), "job_global_id", "status", "n_recommended", "error")
+    assert status == [("j1", "ok", 2, None), ("j2", "failed", 0, "http"), ("j3", "no_reply", 0, None),
+                      ("zz", "unknown_job", 0, None)]
+    added = rows(ws.added_rows("run-1"), "job_id", "candidate_id")
+    assert added == [("j1", '"u1"'), ("j1", '"u3"')]
+    again = run.execute_run(ws, run.RunParams(), route=RecommenderRoute())
+    assert rows(again, "job_global_id", "candidate_id", "rec_rank") == got
