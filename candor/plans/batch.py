@@ -251,11 +251,6 @@ def ledger_compaction_frame(spark: SparkSession, root: str) -> DataFrame:
     return led.ledger_compaction(RunInputs(spark, root).ledger)
 
 
-def repeat_recommendations(spark: SparkSession, root: str) -> DataFrame:
-    """Ledger pairs sent more than once."""
-    return led.repeat_recommendations(ledger_compaction_frame(spark, root))
-
-
 def candidate_exposure(spark: SparkSession, root: str) -> DataFrame:
     """Postings per recommended person and over what period."""
     return led.candidate_exposure(RunInputs(spark, root).ledger)
@@ -266,20 +261,6 @@ def daily_recommendations(spark: SparkSession, root: str) -> DataFrame:
     return led.daily_recommendations(RunInputs(spark, root).ledger)
 
 
-def ledger_conflicts(spark: SparkSession, root: str) -> DataFrame:
-    """Ledger pairs that the exclusion rules should have stopped."""
-    inp = RunInputs(spark, root)
-    return led.ledger_conflicts(ledger_compaction_frame(spark, root), inp.applications, inp.jobs, inp.users,
-                                inp.staff)
-
-
-def recommendation_conversions(spark: SparkSession, root: str) -> DataFrame:
-    """Per posting, recommended people who later applied."""
-    inp = RunInputs(spark, root)
-    return led.recommendation_conversions(ledger_compaction_frame(spark, root), inp.applications, inp.jobs,
-                                          inp.users)
-
-
 # Replies ----------------------------------------------------------------------------------------
 
 def response_entries(spark: SparkSession, root: str) -> DataFrame:

@@ -12,14 +12,19 @@ from pyspark.sql import functions as F
 from candor.operators import approx, ledger as led, selection as sel
 from candor.plans import batch, run
 from candor.plans.inputs import RunInputs
-from candor.plans.store import AttemptStore
+from candor.plans.store import AttemptStore, input_fingerprint
 from candor.session import work_dir
+from candor.sources.tables import table_path
 
 
 def application_dedup(spark: SparkSession, root: str) -> DataFrame:
-    """Write the applications table without re-landed copies, with orphan flags, and read it back."""
+    """Write the applications table without re-landed copies, with orphan flags, and read it back.
+
+    The written table is kept per snapshot of its inputs and rebuilt when they change.
+    """
     store = AttemptStore(spark, work_dir(spark, "application_dedup", root))
-    return store.ensure("current", lambda: batch.application_dedup_frame(spark, root))
+    snapshot = input_fingerprint(spark, *[table_path(root, t) for t in ("job_applications", "jobs", "users")])
+    return store.ensure(snapshot, lambda: batch.application_dedup_frame(spark, root))
 
 
 def _compacted_store(spark: SparkSession, root: str) -> AttemptStore:
@@ -29,9 +34,28 @@ def _compacted_store(spark: SparkSession, root: str) -> AttemptStore:
 def ledger_compaction(spark: SparkSession, root: str) -> DataFrame:
     """Write the ledger as one row per (posting, candidate) and read it back.
 
-    The written table replaces the raw history for every ledger-derived read.
+    The written table replaces the raw history for ledger-derived reads. It is kept per snapshot of
+    the ledger's files and rebuilt when rows are appended.
     """
-    return _compacted_store(spark, root).ensure("base", lambda: batch.ledger_compaction_frame(spark, root))
+    snapshot = input_fingerprint(spark, table_path(root, "candidate_recs"))
+    return _compacted_store(spark, root).ensure(snapshot, lambda: batch.ledger_compaction_frame(spark, root))
+
+
+def repeat_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs sent more than once, read from the compacted ledger."""
+    return led.repeat_recommendations(ledger_compaction(spark, root))
+
+
+def ledger_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Compacted ledger pairs that the exclusion rules should have stopped."""
+    inp = RunInputs(spark, root)
+    return led.ledger_conflicts(ledger_compaction(spark, root), inp.applications, inp.jobs, inp.users, inp.staff)
+
+
+def recommendation_conversions(spark: SparkSession, root: str) -> DataFrame:
+    """Per posting, recommended people (from the compacted ledger) who later applied."""
+    inp = RunInputs(spark, root)
+    return led.recommendation_conversions(ledger_compaction(spark, root), inp.applications, inp.jobs, inp.users)
 
 
 def ledger_merge(spark: SparkSession, root: str) -> DataFrame:
@@ -42,6 +66,7 @@ def ledger_merge(spark: SparkSession, root: str) -> DataFrame:
     """
     run_id = "run-1"
     store = _compacted_store(spark, root)
+    snapshot = input_fingerprint(spark, table_path(root, "candidate_recs"))
     base = ledger_compaction(spark, root)
     outbox = run.execute_run(run.workspace(spark, root, "score_run"), run.RunParams(run_id=run_id))
 
@@ -49,7 +74,7 @@ def ledger_merge(spark: SparkSession, root: str) -> DataFrame:
         rows = outbox.select(F.col("job_global_id").alias("job_id"), "recommend_at", "candidate_id")
         return led.merge_compacted(base, rows).select(*led.COMPACT_COLUMNS)
 
-    return store.ensure(f"base+{run_id}", merged)
+    return store.ensure(f"{snapshot}+{run_id}", merged)
 
 
 def successive_runs(spark: SparkSession, root: str) -> DataFrame:

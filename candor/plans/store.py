@@ -8,6 +8,7 @@ a retry cannot lose rows that another reader already saw.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
@@ -68,3 +69,22 @@ class AttemptStore:
         if self.committed(key) is None:
             self.write(build(), key)
         return self.read(key)
+
+
+def input_fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A short digest of the files below ``paths`` (name, length, modification time).
+
+    Tables derived from inputs are stored under this digest, so a derived table is reused only
+    while its inputs are unchanged and is rebuilt as soon as a file is added or replaced.
+    """
+    digest = hashlib.sha1()
+    for path in paths:
+        hpath, fs = hadoop_fs(spark, path)
+        files = fs.listFiles(hpath, True)
+        entries = []
+        while files.hasNext():
+            f = files.next()
+            entries.append(f"{f.getPath().toString()}|{f.getLen()}|{f.getModificationTime()}")
+        for entry in sorted(entries):
+            digest.update(entry.encode("utf-8"))
+    return digest.hexdigest()[:16]
