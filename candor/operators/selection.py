@@ -148,3 +148,16 @@ def score_duplicates(scores: DataFrame, version: str = SCORE_VERSION) -> DataFra
     return g.filter(F.col("n_rows") >= 2).select(
         "job_global_id", "candidate_id", F.col("n_rows").cast("bigint"), F.col("n_scores").cast("bigint"),
         "min_score", "max_score", (F.col("n_scores") > 1).alias("conflicting"))
+
+
+def pool_runway(keys: DataFrame, eligible: DataFrame, ledger_pairs: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
+    """Per known key: people already sent (distinct ledger candidates), people still eligible, and
+    how many more full runs of ``limit`` the eligible pool can fill."""
+    sent = ledger_pairs.groupBy("job_global_id").agg(F.countDistinct("candidate_id").alias("s"))
+    left = eligible.groupBy("job_global_id").agg(F.count("*").alias("e"))
+    z = F.lit(0).cast("bigint")
+    out = keys.select("job_global_id").join(sent, "job_global_id", "left").join(left, "job_global_id", "left")
+    out = out.select("job_global_id", F.coalesce("s", z).cast("bigint").alias("n_sent"),
+                     F.coalesce("e", z).cast("bigint").alias("n_eligible"))
+    return out.withColumn("full_runs_left", F.floor(F.col("n_eligible") / F.lit(limit)).cast("bigint")) \
+        .withColumn("last_run_size", (F.col("n_eligible") % F.lit(limit)).cast("bigint"))

@@ -230,6 +230,14 @@ def job_shortfall(spark: SparkSession, root: str) -> DataFrame:
     return sel.job_shortfall(inp.known, inp.scores, inp.users, inp.applications, inp.jobs, inp.ledger, inp.staff)
 
 
+def pool_runway(spark: SparkSession, root: str) -> DataFrame:
+    """Per known requested posting: people already sent, people still eligible, runs left."""
+    inp = RunInputs(spark, root)
+    sent = ex.ledger_decode(inp.ledger).join(inp.known.select("job_global_id"), "job_global_id", "left_semi") \
+        .filter(F.col("candidate_id").isNotNull())
+    return sel.pool_runway(inp.known, eligible(inp), sent)
+
+
 def message_payloads(spark: SparkSession, root: str) -> DataFrame:
     """One webhook message per recommendation."""
     r = recommendations(spark, root)
