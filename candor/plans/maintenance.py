@@ -14,6 +14,7 @@ from candor.plans import batch, run
 from candor.plans.inputs import RunInputs
 from candor.plans.store import AttemptStore, input_fingerprint
 from candor.session import work_dir
+from candor.sources import sheets
 from candor.sources.tables import table_path
 
 
@@ -27,6 +28,16 @@ def application_dedup(spark: SparkSession, root: str) -> DataFrame:
     return store.ensure(snapshot, lambda: batch.application_dedup_frame(spark, root))
 
 
+def sheet_job_config(spark: SparkSession, root: str) -> DataFrame:
+    """Parse every landed sheet, write the rejects (with reasons) and the job config, and read the
+    config back. Both are kept per snapshot of the landed sheets and rebuilt when sheets land."""
+    folder = work_dir(spark, "sheet_job_config", root)
+    snapshot = input_fingerprint(spark, table_path(root, "sheet_docs"))
+    inp = RunInputs(spark, root)
+    AttemptStore(spark, f"{folder}/sheet_rejects").ensure(snapshot, lambda: sheets.sheet_rejects(inp.docs))
+    return AttemptStore(spark, f"{folder}/job_config").ensure(snapshot, lambda: inp.job_config)
+
+
 def _compacted_store(spark: SparkSession, root: str) -> AttemptStore:
     return AttemptStore(spark, work_dir(spark, "ledger_compacted", root))
 

@@ -20,8 +20,8 @@ from candor.sources.tables import read_table
 from candor.streaming.partials import PartialTable, run_to_end, table_stream
 
 
-def _partials(spark: SparkSession, root: str, purpose: str, schema: str) -> PartialTable:
-    return PartialTable(spark, work_dir(spark, purpose, root), schema)
+def _partials(spark: SparkSession, root: str, purpose: str, schema: str, fold, fold_every: int = 8) -> PartialTable:
+    return PartialTable(spark, work_dir(spark, purpose, root), schema, fold, fold_every)
 
 
 # Ledger -----------------------------------------------------------------------------------------
@@ -36,14 +36,21 @@ def _pair_partial(batch: DataFrame) -> DataFrame:
         F.count("*").cast("bigint").alias("n_rows"), F.array_sort(F.collect_set("recommend_at")).alias("dates"))
 
 
-def compacted_pairs(spark: SparkSession, root: str, files_per_trigger: int | None = None) -> DataFrame:
+def fold_pairs(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("job_id", "candidate_id").agg(
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"),
+        F.sum("n_rows").cast("bigint").alias("n_rows"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("dates")))).alias("dates"))
+
+
+def compacted_pairs(spark: SparkSession, root: str, files_per_trigger: int | None = None,
+                    fold_every: int = 8) -> DataFrame:
     """Stream the ledger into per-batch pair partials and fold them into the compacted ledger."""
-    table = _partials(spark, root, "ledger_stream_pairs", PAIR_PARTIAL)
+    table = _partials(spark, root, "ledger_stream_pairs", PAIR_PARTIAL, fold_pairs, fold_every)
     run_to_end(table_stream(spark, root, "candidate_recs", files_per_trigger), table, _pair_partial)
-    return table.read_all().groupBy("job_id", "candidate_id").agg(
-        F.min("first_at").alias("first_recommended_at"), F.max("last_at").alias("last_recommended_at"),
-        F.sum("n_rows").cast("bigint").alias("n_rows"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("dates")))).cast("bigint").alias("n_dates"))
+    return table.current().select(
+        "job_id", "candidate_id", F.col("first_at").alias("first_recommended_at"),
+        F.col("last_at").alias("last_recommended_at"), "n_rows", F.size("dates").cast("bigint").alias("n_dates"))
 
 
 def ledger_stream_compaction(spark: SparkSession, root: str) -> DataFrame:
@@ -63,11 +70,13 @@ DAILY_PARTIAL = "recommend_at date, job_id string, n_rows bigint"
 
 def daily_stream_counts(spark: SparkSession, root: str) -> DataFrame:
     """Daily ledger volume on the streamed ledger; late rows fold into their own date."""
-    table = _partials(spark, root, "ledger_stream_daily", DAILY_PARTIAL)
+    def fold(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("recommend_at", "job_id").agg(F.sum("n_rows").cast("bigint").alias("n_rows"))
+
+    table = _partials(spark, root, "ledger_stream_daily", DAILY_PARTIAL, fold)
     run_to_end(table_stream(spark, root, "candidate_recs"), table,
                lambda b: b.groupBy("recommend_at", "job_id").agg(F.count("*").cast("bigint").alias("n_rows")))
-    per_job = table.read_all().groupBy("recommend_at", "job_id").agg(F.sum("n_rows").alias("n_rows"))
-    return per_job.groupBy("recommend_at").agg(F.sum("n_rows").cast("bigint").alias("n_rows"),
+    return table.current().groupBy("recommend_at").agg(F.sum("n_rows").cast("bigint").alias("n_rows"),
                                                F.count("*").cast("bigint").alias("n_postings"))
 
 
@@ -85,10 +94,12 @@ def applications_stream_exclusions(spark: SparkSession, root: str) -> DataFrame:
         pairs = applicant_pairs(batch, jobs, users, extra=("created_at",)).filter(F.col("candidate_id").isNotNull())
         return pairs.groupBy("job_global_id", "candidate_id").agg(F.min("created_at").alias("first_applied_at"))
 
-    table = _partials(spark, root, "applications_stream", APPLIED_PARTIAL)
+    def fold(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("job_global_id", "candidate_id").agg(F.min("first_applied_at").alias("first_applied_at"))
+
+    table = _partials(spark, root, "applications_stream", APPLIED_PARTIAL, fold)
     run_to_end(table_stream(spark, root, "job_applications"), table, partial)
-    return table.read_all().groupBy("job_global_id", "candidate_id") \
-        .agg(F.min("first_applied_at").alias("first_applied_at"))
+    return table.current()
 
 
 # Sheets -----------------------------------------------------------------------------------------
@@ -99,19 +110,25 @@ CONFIG_PARTIAL = ("job_global_id string, first_doc_id bigint, first_row_no bigin
 
 def sheet_stream_config(spark: SparkSession, root: str) -> DataFrame:
     """Fold sheets, arriving in any order, into the standing job config; rejects are kept per batch."""
-    rejects = _partials(spark, root, "sheet_stream_rejects", "doc_id bigint, row_no bigint, reason string, missing string")
+    rejects = _partials(spark, root, "sheet_stream_rejects", "doc_id bigint, row_no bigint, reason string, missing string",
+                        lambda rows: rows.distinct())
 
-    def partial(batch: DataFrame) -> DataFrame:
-        parsed = sheets.parse_documents(batch)
-        rows = sheets.config_rows(parsed)
-        last = F.struct("doc_id", "row_no")
-        g = rows.groupBy("job_global_id").agg(F.min(last).alias("f"), F.max(last).alias("l"),
+    def fold(rows: DataFrame) -> DataFrame:
+        first = F.struct("first_doc_id", "first_row_no")
+        last = F.struct("last_doc_id", "last_row_no")
+        g = rows.groupBy("job_global_id").agg(F.min(first).alias("f"), F.max(last).alias("l"),
                                               F.max_by(F.struct("sent_by", "name", "cc"), last).alias("v"))
-        return g.select("job_global_id", F.col("f.doc_id").alias("first_doc_id"),
-                        F.col("f.row_no").alias("first_row_no"), F.col("l.doc_id").alias("last_doc_id"),
-                        F.col("l.row_no").alias("last_row_no"), "v.sent_by", "v.name", "v.cc")
+        return g.select("job_global_id", F.col("f.first_doc_id").alias("first_doc_id"),
+                        F.col("f.first_row_no").alias("first_row_no"), F.col("l.last_doc_id").alias("last_doc_id"),
+                        F.col("l.last_row_no").alias("last_row_no"), "v.sent_by", "v.name", "v.cc")
+
+    def partial(batch: DataFrame) -> DataFrame:
+        rows = sheets.config_rows(sheets.parse_documents(batch))
+        return fold(rows.select("job_global_id", F.col("doc_id").alias("first_doc_id"),
+                                F.col("row_no").alias("first_row_no"), F.col("doc_id").alias("last_doc_id"),
+                                F.col("row_no").alias("last_row_no"), "sent_by", "name", "cc"))
 
-    table = _partials(spark, root, "sheet_stream_config", CONFIG_PARTIAL)
+    table = _partials(spark, root, "sheet_stream_config", CONFIG_PARTIAL, fold)
     stream = table_stream(spark, root, "sheet_docs")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -121,12 +138,7 @@ def sheet_stream_config(spark: SparkSession, root: str) -> DataFrame:
     query = (stream.writeStream.foreachBatch(sink).option("checkpointLocation", table.checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    first = F.struct("first_doc_id", "first_row_no")
-    last = F.struct("last_doc_id", "last_row_no")
-    g = table.read_all().groupBy("job_global_id").agg(
-        F.min(first).alias("f"), F.max_by(F.struct("sent_by", "name", "cc"), last).alias("v"))
-    return g.select("job_global_id", F.col("f.first_doc_id").alias("first_doc_id"),
-                    F.col("f.first_row_no").alias("first_row_no"), "v.sent_by", "v.name", "v.cc")
+    return table.current().select("job_global_id", "first_doc_id", "first_row_no", "sent_by", "name", "cc")
 
 
 # Replies ----------------------------------------------------------------------------------------
@@ -140,6 +152,7 @@ def response_stream_outbox(spark: SparkSession, root: str) -> DataFrame:
         inp = RunInputs(spark, root, replies=batch)
         return recommender_run_for(inp).select("response_id", "job_global_id", "candidate_id", "rec_rank")
 
-    table = _partials(spark, root, "response_stream_outbox", OUTBOX_PARTIAL)
+    # Each reply arrives in exactly one batch, so folding only gathers rows into fewer files.
+    table = _partials(spark, root, "response_stream_outbox", OUTBOX_PARTIAL, lambda rows: rows)
     run_to_end(table_stream(spark, root, "rec_responses"), table, partial)
-    return table.read_all()
+    return table.current()

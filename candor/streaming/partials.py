@@ -17,28 +17,47 @@ from candor.sources.tables import table_path
 
 
 class PartialTable:
-    """Partial aggregates of a stream, one complete attempt per micro-batch."""
+    """A stream's state as per-batch partial aggregates plus periodic folded snapshots.
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str):
+    ``fold`` re-aggregates any set of partial rows into one partial row per key (so it must be
+    associative and order-independent). Every ``fold_every`` batches the partials written so far are
+    folded into a snapshot; the current state is the latest snapshot folded with the partials of
+    later batches, so reads stay bounded however long the stream runs.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str,
+                 fold: Callable[[DataFrame], DataFrame], fold_every: int = 8):
         self.spark = spark
-        self.store = AttemptStore(spark, f"{folder}/partials")
+        self.partials = AttemptStore(spark, f"{folder}/partials")
+        self.snapshots = AttemptStore(spark, f"{folder}/snapshots")
         self.checkpoint = f"{folder}/checkpoint"
         self.schema = schema
+        self.fold = fold
+        self.fold_every = fold_every
 
     def write_batch(self, partial: DataFrame, batch_id: int) -> None:
         key = f"{batch_id:012d}"
-        if self.store.committed(key) is None:
-            self.store.write(partial, key)
-
-    def read_all(self) -> DataFrame:
-        frames = [self.store.read(k) for k in self.store.keys()]
-        if not frames:
-            return self.spark.createDataFrame([], self.schema)
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
+        if self.partials.committed(key) is None:
+            self.partials.write(partial, key)
+        if (batch_id + 1) % self.fold_every == 0 and self.snapshots.committed(key) is None:
+            self.snapshots.write(self.fold(self._rows(batch_id)), key)
+
+    def _rows(self, upto: int | None = None) -> DataFrame:
+        """The latest snapshot at or before ``upto`` and the partials after it, unfolded."""
+        snaps = [int(k) for k in self.snapshots.keys() if upto is None or int(k) <= upto]
+        base = max(snaps) if snaps else -1
+        frames = [self.snapshots.read(f"{base:012d}")] if snaps else []
+        frames += [self.partials.read(k) for k in self.partials.keys()
+                   if base < int(k) and (upto is None or int(k) <= upto)]
+        out = self.spark.createDataFrame([], self.schema)
+        for frame in frames:
+            out = out.unionByName(frame)
         return out
 
+    def current(self) -> DataFrame:
+        """The folded state after every batch written so far."""
+        return self.fold(self._rows())
+
 
 def table_stream(spark: SparkSession, root: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """Read an input table as a stream of its files, with the schema of the table."""

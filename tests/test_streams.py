@@ -9,7 +9,9 @@ import pyarrow.parquet as pq
 from builders import rows
 
 from candor.plans import batch, maintenance
+from candor.session import work_dir
 from candor.streaming import jobs as streams
+from candor.streaming.partials import PartialTable
 
 
 def _split_copy(src_root: str, dst_root: str, table: str, parts: int) -> None:
@@ -45,6 +47,17 @@ def test_ledger_streams_equal_batch(spark, scratch, data_dir):
     assert rows(streams.ledger_stream_compaction(spark, root), *cols) == expected
 
 
+def test_ledger_stream_in_many_batches_with_snapshots(spark, scratch, data_dir):
+    root = _copy_inputs(data_dir, scratch, "candidate_recs", 7)
+    cols = ["job_id", "candidate_id", "first_recommended_at", "last_recommended_at", "n_rows", "n_dates"]
+    expected = rows(maintenance.ledger_compaction(spark, root), *cols)
+    got = streams.compacted_pairs(spark, root, files_per_trigger=1, fold_every=3)
+    assert rows(got, *cols) == expected
+    state = PartialTable(spark, work_dir(spark, "ledger_stream_pairs", root), streams.PAIR_PARTIAL, streams.fold_pairs)
+    assert state.snapshots.keys() == ["000000000002", "000000000005"]
+    assert len(state.partials.keys()) == 7
+
+
 def test_sheet_and_reply_streams_equal_batch(spark, scratch, data_dir):
     root = _copy_inputs(data_dir, scratch, "sheet_docs", 3)
     cols = ["job_global_id", "first_doc_id", "first_row_no", "sent_by", "name", "cc"]
