@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import SparkSession
 
@@ -61,26 +60,3 @@ def work_dir(spark: SparkSession, purpose: str, *inputs: str) -> str:
     """
     digest = hashlib.sha1("\x00".join(inputs).encode("utf-8")).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/candor/v{STATE_VERSION}/{purpose}/{digest}"
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, through Hadoop's file system so any store works."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for display."""
-    return path[5:] if path.startswith("file:") else os.fspath(path)

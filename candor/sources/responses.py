@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 
 from candor.functions.json_ids import truthy_id, variant_type
 
-FAILURE_REASONS = ["http", "bad_json", "bad_list", "bad_entry"]
-
-
 def decode_replies(replies: DataFrame) -> DataFrame:
     """Per reply: response_id, doc_id, job_global_id, the entry array (or NULL) and the failure reason."""
     v = F.try_parse_json(F.col("body"))

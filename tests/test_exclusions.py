@@ -7,7 +7,7 @@ import json
 from builders import HEADER, T0, rows, sheet, write_tables
 from pyspark.sql import functions as F
 
-from candor.functions.arrays import ids_from_json_text, ids_to_json_text
+from candor.functions.arrays import array_union_sorted, ids_from_json_text, ids_to_json_text
 from candor.functions.json_ids import decode_json_id, encode_json_id
 from candor.plans import batch
 
@@ -84,6 +84,8 @@ def test_json_id_functions(spark):
     assert got == ['a"b', "123", None, None, "", None, None]
     back = df.select(decode_json_id(encode_json_id(decode_json_id(F.col("t"))))).collect()
     assert [r[0] for r in back] == got
+    three = spark.createDataFrame([(["u2", "u1", None], None, ["u3", "u2"])], "a array<string>, b array<string>, c array<string>")
+    assert three.select(array_union_sorted(F.col("a"), F.col("b"), F.col("c"))).collect()[0][0] == ["u1", "u2", "u3"]
     arr = spark.createDataFrame([(["x,y", "a b"],), (None,)], "a array<string>")
     assert [r[0] for r in arr.select(ids_from_json_text(ids_to_json_text(F.col("a")))).collect()] == [["x,y", "a b"], []]
 
