@@ -14,17 +14,20 @@ from candor.sources.tables import Tables
 class RunInputs:
     """Tables of one root plus the parsed sheets and the known requested keys.
 
-    ``ledger`` defaults to the ``candidate_recs`` table; runs pass the ledger as it stands for them.
+    ``ledger`` defaults to the ``candidate_recs`` table; runs pass the ledger as it stands for them,
+    and the job config they have already written, so the sheets are parsed once per run.
     """
 
     def __init__(self, spark: SparkSession, root: str, ledger: DataFrame | None = None,
-                 docs: DataFrame | None = None, replies: DataFrame | None = None):
+                 docs: DataFrame | None = None, replies: DataFrame | None = None,
+                 job_config: DataFrame | None = None):
         self.spark = spark
         self.root = root
         self.tables = Tables(spark, root)
         self._ledger = ledger
         self._docs = docs
         self._replies = replies
+        self._job_config = job_config
 
     @cached_property
     def jobs(self) -> DataFrame:
@@ -68,6 +71,8 @@ class RunInputs:
 
     @cached_property
     def job_config(self) -> DataFrame:
+        if self._job_config is not None:
+            return self._job_config
         return sheets.fold_job_config(self.config_rows)
 
     @cached_property

@@ -143,6 +143,7 @@ def execute_run(ws: RunWorkspace, params: RunParams, docs: DataFrame | None = No
         config = ws.config.ensure(run_id, lambda: inputs.job_config)
         if stop == "before_outbox":
             raise RunInterrupted(stop)
+        inputs = RunInputs(spark, ws.root, ledger=inputs.ledger, docs=docs, job_config=config)
         outbox = build_outbox(inputs, config, params, route)
         if stop == "during_outbox":
             try:
@@ -164,7 +165,8 @@ def execute_run(ws: RunWorkspace, params: RunParams, docs: DataFrame | None = No
     if stop == "after_ledger":
         raise RunInterrupted(stop)
     if ws.status.committed(run_id) is None:
-        inputs = RunInputs(spark, ws.root, ledger=ws.ledger(without=run_id), docs=docs)
+        inputs = RunInputs(spark, ws.root, ledger=ws.ledger(without=run_id), docs=docs,
+                           job_config=ws.config.read(run_id))
         ws.status.write(route.status(inputs, ws.config.read(run_id), outbox), run_id)
     return outbox.select(*OUTBOX_COLUMNS)
 
