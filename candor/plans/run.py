@@ -62,12 +62,15 @@ class RunWorkspace:
         self.rejects = AttemptStore(spark, f"{folder}/sheet_rejects")
 
     def ledger(self, without: str | None = None) -> DataFrame:
-        """The input ledger plus every completed run's append, optionally without one run's."""
+        """The input ledger plus every completed run's append, optionally without one run's.
+
+        All appends are read by one scan over their committed folders, however many runs there are.
+        """
         base = read_table(self.spark, self.root, "candidate_recs")
-        for run_id in self.ledger_appends.keys():
-            if run_id != without:
-                base = base.unionByName(self.ledger_appends.read(run_id))
-        return base
+        paths = [self.ledger_appends.committed(run_id) for run_id in self.ledger_appends.keys() if run_id != without]
+        if not paths:
+            return base
+        return base.unionByName(self.spark.read.schema(base.schema).parquet(*paths))
 
     def added_rows(self, run_id: str) -> DataFrame | None:
         return self.ledger_appends.read(run_id)
