@@ -27,8 +27,8 @@ def allowed_candidates(users: DataFrame, allowed: list[str] | None = None) -> Da
 
 
 def nationality_filter(scores: DataFrame, users: DataFrame, allowed: list[str] | None = None) -> DataFrame:
-    """Score rows whose candidate is an allowed user; rows unchanged, repeats kept."""
-    return scores.join(allowed_candidates(users, allowed), "candidate_id", "left_semi")
+    """Score rows whose candidate is an allowed user; rows and column order unchanged, repeats kept."""
+    return scores.join(allowed_candidates(users, allowed), "candidate_id", "left_semi").select(*scores.columns)
 
 
 def best_scores(scores: DataFrame, version: str = SCORE_VERSION) -> DataFrame:
