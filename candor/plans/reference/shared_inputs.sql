@@ -4,13 +4,12 @@
 WITH
 doc_grid AS (
     SELECT doc_id, fetched_at,
-           CASE WHEN json_valid(body) THEN
-               CASE WHEN json_type(body) = 'OBJECT' AND json_type(body, '$.values') = 'ARRAY'
-                         AND json_array_length(body, '$.values') > 0
-                         AND json_type(body, '$.values[0]') = 'ARRAY'
-                    THEN json_extract(body, '$.values') END
-           END AS grid
-    FROM sheet_docs
+           CASE WHEN json_type(doc) = 'OBJECT' AND json_type(doc, '$.values') = 'ARRAY'
+                     AND json_array_length(doc, '$.values') > 0
+                     AND json_type(doc, '$.values[0]') = 'ARRAY'
+                THEN json_extract(doc, '$.values') END AS grid
+    FROM (SELECT doc_id, fetched_at, CASE WHEN json_valid(body) THEN body ELSE 'null' END AS doc
+          FROM sheet_docs) d
 ),
 doc_check AS (
     SELECT doc_id, fetched_at, grid, header,
@@ -65,14 +64,14 @@ known AS (
     SELECT * FROM job_config WHERE job_global_id IN (SELECT global_id FROM jobs)
 ),
 ledger_decoded AS (
-    SELECT job_id, recommend_at, candidate_id AS raw_candidate_id,
-           CASE WHEN json_valid(candidate_id) THEN
-                CASE WHEN json_type(candidate_id) = 'VARCHAR' THEN json_extract_string(candidate_id, '$')
-                     WHEN json_type(candidate_id) IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')
-                         THEN trim(candidate_id, ' ' || chr(9) || chr(10) || chr(13))
-                END
+    SELECT job_id, recommend_at, raw_candidate_id,
+           CASE WHEN json_type(safe_id) = 'VARCHAR' THEN json_extract_string(safe_id, '$')
+                WHEN json_type(safe_id) IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')
+                    THEN trim(raw_candidate_id, ' ' || chr(9) || chr(10) || chr(13))
            END AS candidate_id
-    FROM candidate_recs
+    FROM (SELECT job_id, recommend_at, candidate_id AS raw_candidate_id,
+                 CASE WHEN json_valid(candidate_id) THEN candidate_id ELSE 'null' END AS safe_id
+          FROM candidate_recs) l
 ),
 applicant_pairs AS (
     SELECT j.global_id AS job_global_id, u.global_id AS candidate_id, a.created_at
@@ -136,7 +135,6 @@ schedule AS (
 reply_check AS (
     SELECT response_id, doc_id, job_global_id, http_status, body,
            CASE WHEN http_status <> 200 THEN 'http'
-                WHEN NOT json_valid(body) THEN 'bad_json'
                 WHEN json_type(body) <> 'OBJECT' THEN 'bad_json'
                 WHEN json_type(body, '$.recommended_users') IS NOT NULL
                      AND json_type(body, '$.recommended_users') <> 'ARRAY' THEN 'bad_list'
@@ -144,14 +142,16 @@ reply_check AS (
                      AND list_bool_or(list_transform(json_extract(body, '$.recommended_users[*]'),
                                                      lambda e: json_type(e) <> 'OBJECT')) THEN 'bad_entry'
            END AS reason
-    FROM rec_responses
+    FROM (SELECT response_id, doc_id, job_global_id, http_status,
+                 CASE WHEN json_valid(body) THEN body ELSE 'null' END AS body
+          FROM rec_responses) r
 ),
 reply_entries AS (
     SELECT response_id, doc_id, job_global_id, reason, CAST(p + 1 AS BIGINT) AS pos,
            json_extract(body, '$.recommended_users[' || p || ']') AS entry
     FROM (SELECT *, unnest(range(0, json_array_length(body, '$.recommended_users')::BIGINT)) AS p
           FROM reply_check
-          WHERE http_status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+          WHERE http_status = 200 AND json_type(body) = 'OBJECT'
             AND json_type(body, '$.recommended_users') = 'ARRAY') x
 ),
 reply_ids AS (
