@@ -28,24 +28,26 @@ def known_keys(job_config: DataFrame, jobs: DataFrame) -> DataFrame:
     return job_config.join(ids, "job_global_id", "left_semi")
 
 
+def posting_map(jobs: DataFrame) -> DataFrame:
+    """Internal posting ID to public posting ID: job_id, job_global_id."""
+    return jobs.select(F.col("id").alias("job_id"), F.col("global_id").alias("job_global_id"))
+
+
 def postings_of(keys: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Internal posting IDs for a set of global IDs: job_id, job_global_id."""
-    return (jobs.select(F.col("id").alias("job_id"), F.col("global_id").alias("job_global_id"))
-            .join(keys.select("job_global_id"), "job_global_id", "left_semi"))
+    """The posting map restricted to a set of global IDs (postings sharing an ID all stay)."""
+    return posting_map(jobs).join(keys.select("job_global_id"), "job_global_id", "left_semi")
 
 
-def applicant_pairs(applications: DataFrame, jobs: DataFrame, users: DataFrame,
+def applicant_pairs(applications: DataFrame, postings: DataFrame, users: DataFrame,
                     extra: tuple[str, ...] = ()) -> DataFrame:
     """Applications mapped to public IDs; orphans drop, copies repeat, candidate_id may be NULL.
 
-    ``jobs`` may be pre-filtered (for example by ``postings_of``) so that only the applications
-    of requested postings reach the user join.
+    ``postings`` is a posting map (``posting_map`` or a restricted ``postings_of``), so only the
+    applications of the postings of interest reach the user join.
     """
-    j = jobs.select(F.col("id").alias("job_id"), F.col("global_id").alias("job_global_id")) \
-        if "id" in jobs.columns else jobs
     u = users.select(F.col("id").alias("user_id"), F.col("global_id").alias("candidate_id"))
     a = applications.select("job_id", "user_id", *extra)
-    return a.join(j, "job_id").join(u, "user_id").select("job_global_id", "candidate_id", *extra)
+    return a.join(postings, "job_id").join(u, "user_id").select("job_global_id", "candidate_id", *extra)
 
 
 def ledger_decode(ledger: DataFrame) -> DataFrame:
@@ -70,7 +72,7 @@ def history_pairs(keys: DataFrame | None, applications: DataFrame, jobs: DataFra
     rows are distinct per source. Anti-joins need no distinct rows; callers that list pairs take
     one distinct over everything they union.
     """
-    posting_ids = postings_of(keys, jobs) if keys is not None else jobs
+    posting_ids = postings_of(keys, jobs) if keys is not None else posting_map(jobs)
     applied = applicant_pairs(applications, posting_ids, users).withColumn("source", F.lit("applied"))
     led = ledger_decode(ledger).select("job_global_id", "candidate_id").withColumn("source", F.lit("ledger"))
     if keys is not None:

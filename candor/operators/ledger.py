@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candor.functions.json_ids import decode_json_id, is_json_nonempty_string
-from candor.operators.exclusions import applicant_pairs, staff_ids
+from candor.operators.exclusions import applicant_pairs, posting_map, staff_ids
 
 COMPACT_COLUMNS = ["job_id", "candidate_id", "first_recommended_at", "last_recommended_at", "n_rows", "n_dates"]
 
@@ -98,7 +98,7 @@ def ledger_quarantine(ledger: DataFrame, jobs: DataFrame) -> DataFrame:
 
 def _application_dates(applications: DataFrame, jobs: DataFrame, users: DataFrame) -> DataFrame:
     """Per (job_id = posting global ID, candidate_id): earliest and latest application date."""
-    pairs = applicant_pairs(applications, jobs, users, extra=("created_at",)) \
+    pairs = applicant_pairs(applications, posting_map(jobs), users, extra=("created_at",)) \
         .filter(F.col("candidate_id").isNotNull())
     return pairs.groupBy(F.col("job_global_id").alias("job_id"), "candidate_id").agg(
         F.min(F.to_date("created_at")).alias("first_applied"),

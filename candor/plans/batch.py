@@ -112,7 +112,7 @@ def score_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def applicant_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Every application mapped to public posting and person IDs."""
     inp = RunInputs(spark, root)
-    return ex.applicant_pairs(inp.applications, inp.jobs, inp.users)
+    return ex.applicant_pairs(inp.applications, ex.posting_map(inp.jobs), inp.users)
 
 
 def ledger_decode(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candor.operators.exclusions import applicant_pairs
+from candor.operators.exclusions import applicant_pairs, posting_map
 from candor.operators.ledger import decoded
 from candor.plans.inputs import RunInputs
 from candor.plans.recommender import recommender_run_for
@@ -91,7 +91,7 @@ def applications_stream_exclusions(spark: SparkSession, root: str) -> DataFrame:
     users = read_table(spark, root, "users", ["id", "global_id"])
 
     def partial(batch: DataFrame) -> DataFrame:
-        pairs = applicant_pairs(batch, jobs, users, extra=("created_at",)).filter(F.col("candidate_id").isNotNull())
+        pairs = applicant_pairs(batch, posting_map(jobs), users, extra=("created_at",)).filter(F.col("candidate_id").isNotNull())
         return pairs.groupBy("job_global_id", "candidate_id").agg(F.min("created_at").alias("first_applied_at"))
 
     def fold(rows: DataFrame) -> DataFrame:
