@@ -1,4 +1,4 @@
--- Definitions shared by the reference queries, written for DuckDB over the input tables as views
+-- Definitions shared by the expected-result queries, written for DuckDB over the input tables as views
 -- (jobs, users, job_applications, candidate_recs, staff_emails, match_scores, sheet_docs,
 -- rec_responses). Each query file continues this WITH list and ends with its own SELECT.
 WITH

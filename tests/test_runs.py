@@ -66,19 +66,19 @@ def test_run_outbox_ledger_status_and_retry(spark, scratch):
 
 def test_restart_after_any_stop_converges_to_one_copy(spark, scratch):
     root = _case(spark, scratch, n_people=60)
-    reference = run.execute_run(run.RunWorkspace(spark, root, f"{scratch}/clean"), run.RunParams())
+    uninterrupted = run.execute_run(run.RunWorkspace(spark, root, f"{scratch}/clean"), run.RunParams())
     ws = run.RunWorkspace(spark, root, f"{scratch}/restarted")
     for point in run.STOP_POINTS:
         try:
             run.execute_run(ws, run.RunParams(), stop=point)
         except run.RunInterrupted:
             pass
-        assert ws.outbox.committed("run-1") is None or _pairs(ws.outbox.read("run-1")) == _pairs(reference)
+        assert ws.outbox.committed("run-1") is None or _pairs(ws.outbox.read("run-1")) == _pairs(uninterrupted)
     final = run.execute_run(ws, run.RunParams())
     assert sorted(tuple(r) for r in final.drop("payload").collect()) == \
-        sorted(tuple(r) for r in reference.drop("payload").collect())
+        sorted(tuple(r) for r in uninterrupted.drop("payload").collect())
     added = ws.added_rows("run-1")
-    assert added.count() == reference.count() == added.distinct().count()
+    assert added.count() == uninterrupted.count() == added.distinct().count()
 
 
 def test_successive_runs_match_sequential_runs(spark, scratch):
