@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from candor.plans import batch
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -43,3 +45,13 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert before == after
+
+
+def test_full_ranking_never_sorts_a_whole_posting_by_candidate(spark, data_dir):
+    plan = _plan(batch.eligible_scores(spark, f"{data_dir}/sf0.01"))
+    windows = [re.sub(r"#\d+L?", "", line) for line in plan.splitlines() if "Window [" in line]
+    assert len(windows) == 2
+    for line in windows:
+        # Either the tie window over (posting, score) groups, or the histogram window whose rows are
+        # one per (posting, score) and which orders by score alone.
+        assert "candidate_id ASC" not in line or "[job_global_id, score]" in line
