@@ -47,7 +47,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def fit_ordinal(doc: np.ndarray, feature: np.ndarray, grades: np.ndarray, n_features: int, steps: int = 400,
-                penalty: float = 0.5, rate: float = 0.1) -> tuple[np.ndarray, np.ndarray]:
+                penalty: float = 0.05, rate: float = 0.1) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds by gradient descent (Adam) on the penalised likelihood.
 
     ``doc`` and ``feature`` list the features present in each document. Thresholds are the first one
