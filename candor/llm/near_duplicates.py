@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candor.llm.components import components
+from candor.llm.stored import stored
 from candor.llm.word_hashes import blocks, counted, hash_words, mixed, shingles
 
 MIN_SIMILARITY = 0.8
@@ -153,15 +154,15 @@ def duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, k
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text")).filter("doc_id is not null")
     digest = F.struct(F.xxhash64("text").alias("h"), F.hash("text").alias("g"), F.length("text").alias("n"))
     keyed = rows.select("doc_id", digest.alias("digest"), (F.btrim("text", F.lit(" \t\n\x0b\f\r")) == "").alias("blank"))
-    first = keyed.filter("not blank").groupBy("digest").agg(F.min("doc_id").alias("node"), F.countDistinct("doc_id").alias("copies")).checkpoint()
+    first = stored(keyed.filter("not blank").groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")), "copies")
     texts = rows.join(first.select(F.col("node").alias("doc_id"), "copies", F.col("digest").alias("own")), "doc_id")
-    texts = texts.filter(digest == F.col("own")).dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("node"), "copies", "text")
+    texts = stored(texts.filter(digest == F.col("own")).select(F.col("doc_id").alias("node"), "copies", "text"), "texts")
     n = first.agg(F.sum("copies")).first()[0] or 0
     idf = inverse_frequencies(document_frequencies(texts), n)
 
-    bands = _band_keys(texts, idf).distinct()
+    bands = stored(_band_keys(texts, idf), "bands")
     shared = bands.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
-    open_bands = bands.join(shared, "band").select("band", "node").checkpoint()
+    open_bands = stored(bands.join(shared, "band").select("band", "node"), "bands")
     links, labels = None, None
     while not open_bands.isEmpty():
         leader = open_bands.groupBy("band").agg(F.min("node").alias("a"))
@@ -174,13 +175,13 @@ def duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, k
             pairs = rest.filter("label_a <> label_b")
         else:
             pairs = rest
-        found = _linked(pairs.select("a", "b").distinct(), texts, idf, min_similarity).checkpoint()
+        found = stored(_linked(pairs.select("a", "b").distinct(), texts, idf, min_similarity), "links")
         links = found if links is None else links.union(found)
         labels = components(links)
         # A band stays open while the texts after its leader are in more than one class.
         classes = rest.select("band", F.col("b").alias("node")).join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
         mixed_bands = classes.groupBy("band").agg(F.min("label").alias("x"), F.max("label").alias("y")).filter("x <> y").select("band")
-        open_bands = classes.join(mixed_bands, "band").select("band", "node").checkpoint()
+        open_bands = stored(classes.join(mixed_bands, "band").select("band", "node"), "bands")
 
     named = keyed.join(first, "digest", "left").withColumn("copy_of", F.when(F.col("blank"), F.col("doc_id")).otherwise(F.col("node")))
     out = named.select("doc_id", "copy_of").groupBy("doc_id").agg(F.min("copy_of").alias("copy_of"))
