@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candor.llm import decontamination, language, mixing, near_duplicates, quality_rules, secret_scan, token_rollup, toxicity
+from candor.llm import decontamination, language, language_model, mixing, near_duplicates, quality_rules, secret_scan, token_rollup, toxicity
 from candor.session import checkpoint_root
 from candor.sources.tables import read_table
 
@@ -91,3 +91,12 @@ def token_totals(spark: SparkSession, root: str, vocabulary: str | None = None)
     rollup = token_rollup.TokenRollup(spark, f"{checkpoint_root(spark)}/token_rollups/{uuid.uuid4().hex}")
     rollup.commit("all-documents", read_table(spark, root, "documents", ["doc_id", "text", "source", "lang"]), path)
     return rollup.totals()
+
+
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """The log10 probability of every document under a model learned from six sevenths of them."""
+    docs = read_table(spark, root, "documents", ["doc_id", "text"]).withColumn("held_out", _remainder(7) == 2)
+    model = language_model.train(docs.filter(~F.col("held_out")))
+    judged = docs.select("doc_id", "held_out", language_model.score(F.col("text"), model).alias("found"))
+    return judged.select("doc_id", "held_out", "found.n_tokens", "found.n_known", F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+                         "found.base_score", "found.score")
