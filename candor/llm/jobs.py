@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candor.llm import decontamination, language, language_model, mixing, near_duplicates, quality_rules, secret_scan, token_rollup, toxicity
+from candor.llm import decontamination, language, language_model, mixing, near_duplicates, quality_rules, repeats, secret_scan, token_rollup, toxicity
 from candor.session import checkpoint_root
 from candor.sources.tables import read_table
 
@@ -100,3 +100,12 @@ def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
     judged = docs.select("doc_id", "held_out", language_model.score(F.col("text"), model).alias("found"))
     return judged.select("doc_id", "held_out", "found.n_tokens", "found.n_known", F.lit(model.train_tokens).cast("long").alias("train_tokens"),
                          "found.base_score", "found.score")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What remains of every document without the passages that occurred earlier in the corpus."""
+    docs = read_table(spark, root, "documents", ["doc_id", "text"])
+    found = repeats.remove_repeats(docs)
+    n_removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return found.select("doc_id", (F.octet_length("kept") + n_removed).cast("long").alias("n_bytes"), n_removed.alias("n_removed"),
+                        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -15,7 +15,7 @@ probability 1.
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -25,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candor.llm.stored import stored
@@ -71,6 +71,12 @@ def _merged(table: pa.Table) -> tuple[int, np.ndarray, np.ndarray]:
     return table["shard"][0].as_py(), *summed(keys, counts)
 
 
+def shared_folder(spark: SparkSession, purpose: str) -> str:
+    """The address of a new folder below ``spark.checkpoint.dir``."""
+    path = f"{checkpoint_root(spark)}/{purpose}/{uuid.uuid4().hex}"
+    return re.sub("^(file:)?/+", "file:///", path)
+
+
 def save(folder: str, name: str, array: np.ndarray) -> None:
     """Write an array; a retried task replaces the file by an equal one."""
     store, path = fs.FileSystem.from_uri(folder)
@@ -162,7 +168,8 @@ def _count(texts: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray], bounds
     return texts.mapInArrow(count, COUNTED)
 
 
-def _even_bounds(top: int, n_keys: int) -> np.ndarray:
+def shard_bounds(top: int, n_keys: int) -> np.ndarray:
+    """Smallest keys of shards that cut 0 .. top evenly, of about SHARD_KEYS keys each."""
     shards = max(1, -(-n_keys // SHARD_KEYS))
     return np.array([top * i // shards for i in range(shards)], np.uint64)
 
@@ -190,11 +197,9 @@ def _discounts(n: np.ndarray) -> np.ndarray:
 def train(texts: DataFrame, text: str = "text") -> LanguageModel:
     """Count all texts and write the model."""
     rows = texts.select(F.coalesce(F.col(text), F.lit("")).alias("text"))
-    folder = f"{checkpoint_root(texts.sparkSession)}/language_models/{uuid.uuid4().hex}"
-    folder = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
-    folder = folder.replace("file:///", "file:/").replace("file:/", "file:///")
+    folder = shared_folder(texts.sparkSession, "language_models")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bounds = _even_bounds(1 << 64, size // 16)
+    bounds = shard_bounds(1 << 64, size // 16)
 
     def word_shard(table: pa.Table) -> pa.Table:
         shard, keys, counts = _merged(table)
@@ -216,7 +221,7 @@ def train(texts: DataFrame, text: str = "text") -> LanguageModel:
 
         return keys
 
-    pair_bounds = _even_bounds(max(types, 1), size // 8) << np.uint64(32)
+    pair_bounds = shard_bounds(max(types, 1), size // 8) << np.uint64(32)
 
     def pair_shard(table: pa.Table) -> pa.Table:
         shard, keys, counts = _merged(table)

@@ -27,7 +27,7 @@ _BASE = 0x9E3779B97F4A7C13
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+def _power_table(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
     out[:1] = 1
     return np.cumprod(out, dtype=np.uint64)
@@ -36,9 +36,10 @@ def _powers(base: int, n: int) -> np.ndarray:
 _TABLES = {"n": 0}
 
 
-def _tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least n powers of the polynomials' base, and of its inverse modulo 2**64."""
     if _TABLES["n"] < n:
-        _TABLES.update(n=n, up=_powers(_BASE, n), down=_powers(_INVERSE, n))
+        _TABLES.update(n=n, up=_power_table(_BASE, n), down=_power_table(_INVERSE, n))
     return _TABLES["up"], _TABLES["down"]
 
 
@@ -83,7 +84,7 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _WHI
     n = len(data)
     if not n:
         return Words(np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64))
-    up, down = _tables(n)
+    up, down = powers(n)
     word = ~between[data]
     first = np.zeros(n + 1, bool)
     first[offsets] = True
