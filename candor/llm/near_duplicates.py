@@ -11,9 +11,9 @@ bucket adds to a rare shingle's count is a fixed share of the corpus, so weights
 size: only shingles that stand in a noticeable share of all documents weigh less.
 
 Equal texts are folded first, so a group of copies costs one comparison. In a band that several texts
-share, all are compared with the band's first text, then those that are still in other classes with the
-next one, and so on, until every band holds one class or has no pair left to compare. No pair is skipped
-and no group is ever gathered.
+share, all are compared with the band's first text, then, where more than one class is left, with the next
+``LEADERS`` texts, and so on, until every band holds one class or has no pair left to compare. Only pairs
+that are linked already are left out, and no group is ever gathered.
 
 Null and empty texts have no shingles and stay alone. Repeated rows belong to one document.
 """
@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candor.llm.components import components
@@ -35,6 +35,7 @@ MIN_SIMILARITY = 0.8
 BANDS = 7
 ROWS = 2
 FREQUENCY_BUCKETS = 1 << 17
+LEADERS = 16
 
 # Quantiles of the two random variables of the sampling scheme, indexed by 16 random bits each.
 _U = (np.arange(1 << 16) + 0.5) / (1 << 16)
@@ -165,8 +166,13 @@ def duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, k
     open_bands = stored(bands.join(shared, "band").select("band", "node"), "bands")
     links, labels = None, None
     while not open_bands.isEmpty():
-        leader = open_bands.groupBy("band").agg(F.min("node").alias("a"))
-        rest = open_bands.join(leader, "band").filter("node <> a").select("band", "a", F.col("node").alias("b"))
+        # The first round settles most bands with one text each to compare with, the others take several.
+        place = Window.partitionBy("band").orderBy("node")
+        leaders = (open_bands.groupBy("band").agg(F.min("node").alias("a")).withColumn("last", F.col("a")) if labels is None else
+                   open_bands.withColumn("place", F.row_number().over(place)).filter(F.col("place") <= LEADERS)
+                   .groupBy("band").agg(F.array_sort(F.collect_list("node")).alias("all"))
+                   .select("band", F.explode("all").alias("a"), F.array_max("all").alias("last")))
+        rest = open_bands.join(leaders, "band").filter("node > a").select("band", "a", F.col("node").alias("b"), "last")
         if labels is not None:
             known_a = labels.select(F.col("node").alias("a"), F.col("label").alias("label_a"))
             known_b = labels.select(F.col("node").alias("b"), F.col("label").alias("label_b"))
@@ -178,8 +184,8 @@ def duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, k
         found = stored(_linked(pairs.select("a", "b").distinct(), texts, idf, min_similarity), "links")
         links = found if links is None else links.union(found)
         labels = components(links)
-        # A band stays open while the texts after its leader are in more than one class.
-        classes = rest.select("band", F.col("b").alias("node")).join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+        # A band stays open while the texts after its leaders are in more than one class.
+        classes = rest.filter("b > last").select("band", F.col("b").alias("node")).distinct().join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
         mixed_bands = classes.groupBy("band").agg(F.min("label").alias("x"), F.max("label").alias("y")).filter("x <> y").select("band")
         open_bands = stored(classes.join(mixed_bands, "band").select("band", "node"), "bands")
 
