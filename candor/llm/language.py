@@ -7,7 +7,7 @@ the prediction is marked as rejected.
 The dictionaries are made from a bounded sample: about ``SAMPLE_DOCS`` labelled documents per language,
 drawn by hash, of which ``DICTIONARY_BYTES`` per language are kept. A text is compressed in pieces of
 ``PIECE_BYTES``, so that every part of a long text is compared with the dictionary and not only with
-what came before it. A null text, or one without a letter, gets ``UNKNOWN`` and score 0.
+what came before it, and in lower case. A null text, or one without a letter, gets ``UNKNOWN`` and score 0.
 """
 
 from __future__ import annotations
@@ -25,13 +25,13 @@ UNKNOWN = "und"
 SAMPLE_DOCS = 200
 DICTIONARY_BYTES = 96 * 1024
 PIECE_BYTES = 8 * 1024
-LEVEL = 3
+LEVEL = 9
 MIN_MARGIN = 0.01
 LETTER = re.compile(r"[^\W\d_]")
 
 
 def learn_dictionaries(labelled: DataFrame, seed: int = 11, text: str = "text", lang: str = "lang") -> dict[str, bytes]:
-    """Sample text per language, at most ``DICTIONARY_BYTES`` each, most distinctive part of use last.
+    """Sample text per language, at most ``DICTIONARY_BYTES``.
 
     Documents are drawn by the hash of their text with a probability that leaves about ``SAMPLE_DOCS``
     per language, so no language is ever gathered or sorted as a whole.
@@ -47,12 +47,12 @@ def learn_dictionaries(labelled: DataFrame, seed: int = 11, text: str = "text",
     samples: dict[str, list[str]] = {}
     for row in drawn.select("lang", part.alias("part"), draw.alias("draw")).distinct().orderBy("lang", "draw", "part").collect():
         samples.setdefault(row["lang"], []).append(row["part"])
-    return {name: "\n".join(samples.get(name, [])).encode()[:DICTIONARY_BYTES] for name in sorted(counts)}
+    return {name: "\n".join(samples.get(name, [])).lower().encode()[:DICTIONARY_BYTES] for name in sorted(counts)}
 
 
 def compressed_sizes(text: str, compressors: dict[str, zstandard.ZstdCompressor]) -> dict[str, int]:
     """Bytes that the whole text takes with each language's dictionary."""
-    data = text.encode("utf-8", "replace")
+    data = text.lower().encode("utf-8", "replace")
     pieces = [data[at:at + PIECE_BYTES] for at in range(0, len(data), PIECE_BYTES)]
     return {name: sum(len(c.compress(piece)) for piece in pieces) for name, c in compressors.items()}
 
