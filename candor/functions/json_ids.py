@@ -24,6 +24,19 @@ def variant_type(v: Column) -> Column:
     return F.regexp_extract(F.schema_of_variant(v), r"^([A-Z]+)", 1)
 
 
+def parse_json_text(text: Column | str) -> Column:
+    """Text that is exactly one JSON value, as a variant; NULL for anything else.
+
+    Spark's parser stops after the first value and ignores what follows. Text that also parses as the
+    only element of a list and as an object's member has nothing after its value.
+    """
+    text = _col(text)
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    alone = listed.isNotNull() & member.isNotNull() & F.variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(alone, F.try_parse_json(text))
+
+
 def is_number_type(t: Column) -> Column:
     return t.isin(*_INTEGER_TYPES, "DECIMAL", "FLOAT", "DOUBLE")
 
@@ -35,7 +48,7 @@ def decode_json_id(text: Column | str) -> Column:
     types, ``null``, malformed text, SQL NULL) gives NULL.
     """
     text = _col(text)
-    v = F.try_parse_json(text)
+    v = parse_json_text(text)
     t = variant_type(v)
     return (F.when(t == "STRING", F.variant_get(v, "$", "string"))
             .when(is_number_type(t), F.regexp_replace(text, _JSON_SPACE, "")))
@@ -44,7 +57,7 @@ def decode_json_id(text: Column | str) -> Column:
 def is_json_nonempty_string(text: Column | str) -> Column:
     """True when the text is JSON holding a non-empty string."""
     text = _col(text)
-    v = F.try_parse_json(text)
+    v = parse_json_text(text)
     return F.coalesce((variant_type(v) == "STRING") & (F.length(F.variant_get(v, "$", "string")) > 0),
                       F.lit(False))
 

@@ -68,7 +68,7 @@ def unknown_job_requests(job_config: DataFrame, rows: DataFrame, jobs: DataFrame
     gids = jobs.select(F.col("global_id").alias("g")).distinct()
     unknown = job_config.select("job_global_id").join(gids, F.col("job_global_id") == F.col("g"), "left_anti")
     n_rows = rows.groupBy("job_global_id").agg(F.count("*").cast("bigint").alias("n_rows"))
-    trimmed = F.regexp_replace("job_global_id", r"^\s+|\s+$", "")
+    trimmed = F.regexp_replace("job_global_id", r"(?U)^\s+|\s+$", "")
     u = unknown.join(n_rows, "job_global_id").withColumn("t", trimmed).withColumn("f", F.lower(trimmed))
     tm = gids.select(F.col("g").alias("t")).withColumn("trimmed_match", F.lit(True))
     fm = gids.select(F.lower("g").alias("f")).distinct().withColumn("casefold_match", F.lit(True))

@@ -83,9 +83,10 @@ def eligible_pairs(keys: DataFrame | None, scores: DataFrame, users: DataFrame,
     """
     if keys is not None:
         scores = scores.join(keys.select("job_global_id"), "job_global_id", "left_semi")
-    best = best_scores(scores, version)
-    best = best.join(allowed_candidates(users, allowed), "candidate_id", "left_semi")
-    best = best.join(staff_ids(staff), "candidate_id", "left_anti")
+    # Dealing by both columns spreads a posting with very many scores over all tasks.
+    best = best_scores(scores.repartition("job_global_id", "candidate_id"), version)
+    people = allowed_candidates(users, allowed).join(staff_ids(staff), "candidate_id", "left_anti")
+    best = best.join(people, "candidate_id", "left_semi")
     if keys is None:
         keys = best.select("job_global_id").distinct()
     hist = history_pairs(keys, applications, jobs, users, ledger)

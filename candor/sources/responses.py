@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candor.functions.json_ids import truthy_id, variant_type
+from candor.functions.json_ids import parse_json_text, truthy_id, variant_type
 
 def decode_replies(replies: DataFrame) -> DataFrame:
     """Per reply: response_id, doc_id, job_global_id, the entry array (or NULL) and the failure reason."""
-    v = F.try_parse_json(F.col("body"))
+    v = parse_json_text("body")
     member = F.variant_get(v, "$.recommended_users", "variant")
     arr = F.try_variant_get(v, "$.recommended_users", "array<variant>")
     bad_entry = F.exists(arr, lambda e: F.coalesce(variant_type(e) != "OBJECT", F.lit(True)))

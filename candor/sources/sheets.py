@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candor.functions.json_ids import variant_type
+from candor.functions.json_ids import parse_json_text, variant_type
 
 # Header names a sheet must carry; the order is also the order in which a missing one is reported.
 REQUIRED_HEADERS = ["global_id", "sent_by", "name", "additional_cc"]
@@ -24,7 +24,7 @@ def parse_documents(docs: DataFrame) -> DataFrame:
     'missing_header' or NULL), missing (first missing header name), and pos_<name>, the 1-based
     header position of each required name (0 when absent).
     """
-    v = F.try_parse_json(F.col("body"))
+    v = parse_json_text("body")
     values = F.when(variant_type(v) == "OBJECT",
                     F.try_variant_get(v, "$.values", "array<array<string>>"))
     parsed = docs.select("doc_id", "fetched_at", values.alias("grid"))

@@ -6,6 +6,7 @@ import json
 
 from builders import HEADER, T0, rows, sheet, write_tables
 
+from candor.functions.json_ids import decode_json_id
 from candor.plans import batch
 
 # Addresses, names and posting keys below are made up for the tests.
@@ -80,3 +81,10 @@ def test_escaped_non_ascii_cells_decode(spark, scratch):
     body = '{"values": [["global_id", "sent_by", "name", "additional_cc"], ["j1", "s", "Yana \\ud83c\\udf1f \\u00e9", ""]]}'
     root = _docs(spark, scratch, body)
     assert batch.sheet_job_config(spark, root).collect()[0]["name"] == "Yana \U0001f31f é"
+
+
+def test_text_after_a_json_value_is_refused(spark):
+    # Made-up malformed replies and IDs.
+    cases = {'"u1"': "u1", ' 12 ': "12", '"u1" x': None, "1,2": None, "1],[2": None, "": None, '{"a": 1} {}': None, None: None}
+    df = spark.createDataFrame([(k, v) for k, v in cases.items()], "text string, expected string")
+    assert df.select(decode_json_id("text").alias("id"), "expected").filter("not (id <=> expected)").isEmpty()
