@@ -4,7 +4,8 @@ A document is a weighted set of five-word shingles: occurrences times inverse do
 samples of two sets agree with a probability equal to their weighted Jaccard similarity. Samples are
 grouped into bands; documents that share a band are compared on their full weighted sets, and those of
 similarity ``MIN_SIMILARITY`` or more are linked. Linked documents form a class, named by its smallest
-``doc_id``.
+``doc_id``. The total weights of two similar sets differ by little, so a band only brings together
+documents of neighbouring total weight: a passage that stands in texts of all lengths makes no large band.
 
 Document frequencies come from all documents, in a table of ``FREQUENCY_BUCKETS`` hashed counts. What a
 bucket adds to a rare shingle's count is a fixed share of the corpus, so weights mean the same at any
@@ -12,8 +13,8 @@ size: only shingles that stand in a noticeable share of all documents weigh less
 
 Equal texts are folded first, so a group of copies costs one comparison. In a band that several texts
 share, all are compared with the band's first text, then, where more than one class is left, with the next
-``LEADERS`` texts, and so on, until every band holds one class or has no pair left to compare. Only pairs
-that are linked already are left out, and no group is ever gathered.
+``LEADERS`` texts, then with four times as many, and so on, until every band holds one class or has no pair
+left to compare. Only pairs that are linked already are left out, and no group is ever gathered.
 
 Null and empty texts have no shingles and stay alone. Repeated rows belong to one document.
 """
@@ -32,10 +33,11 @@ from candor.llm.stored import stored
 from candor.llm.word_hashes import blocks, counted, hash_words, mixed, shingles
 
 MIN_SIMILARITY = 0.8
-BANDS = 7
-ROWS = 2
+BANDS = 14
+ROWS = 4
 FREQUENCY_BUCKETS = 1 << 17
 LEADERS = 16
+MOST_LEADERS = 256
 
 # Quantiles of the two random variables of the sampling scheme, indexed by 16 random bits each.
 _U = (np.arange(1 << 16) + 0.5) / (1 << 16)
@@ -102,17 +104,31 @@ def samples(text: np.ndarray, h: np.ndarray, weight: np.ndarray, n: int) -> tupl
     return text[starts], out
 
 
-def _band_keys(texts: DataFrame, idf: np.ndarray) -> DataFrame:
-    """``band`` (one hash per text and band) and ``node``."""
+def weight_classes(text: np.ndarray, weight: np.ndarray, min_similarity: float) -> np.ndarray:
+    """The lower of the two classes of total weight that each text belongs to.
+
+    The lighter of two similar sets has at least ``min_similarity`` of the other's weight, so their classes
+    are the same or neighbours, and with two classes each they share one.
+    """
+    starts = np.flatnonzero(np.append(True, text[1:] != text[:-1])) if len(text) else np.zeros(0, np.int64)
+    totals = np.add.reduceat(weight.astype(np.float64), starts) if len(text) else np.zeros(0)
+    return np.floor(np.log(totals) / (0.001 - np.log(min_similarity))).astype(np.int64)
+
+
+def _band_keys(texts: DataFrame, idf: np.ndarray, min_similarity: float) -> DataFrame:
+    """``band`` (two hashes per text and band, one for each class of total weight) and ``node``."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             nodes = batch.column(0).to_numpy()
             for first, _, data, offsets in blocks(batch.column(1)):
-                text, found = samples(*weighted_sets(data, offsets, idf), BANDS * ROWS)
+                sets = weighted_sets(data, offsets, idf)
+                text, found = samples(*sets, BANDS * ROWS)
                 key = np.zeros((len(text), BANDS), np.uint64) + np.arange(1, BANDS + 1, dtype=np.uint64)
                 for row in range(ROWS):
                     key = mixed(key + found[:, row::ROWS])
-                yield pa.RecordBatch.from_arrays([pa.array(key.ravel().view(np.int64)), pa.array(np.repeat(nodes[first + text], BANDS))], ["band", "node"])
+                low = weight_classes(sets[0], sets[2], min_similarity).astype(np.uint64)[:, None]
+                key = np.concatenate([mixed(key + low), mixed(key + low + np.uint64(1))], axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(key.ravel().view(np.int64)), pa.array(np.repeat(nodes[first + text], 2 * BANDS))], ["band", "node"])
 
     return texts.select("node", "text").mapInArrow(sketch, "band long, node long")
 
@@ -161,15 +177,15 @@ def duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, k
     n = first.agg(F.sum("copies")).first()[0] or 0
     idf = inverse_frequencies(document_frequencies(texts), n)
 
-    bands = stored(_band_keys(texts, idf), "bands")
+    bands = stored(_band_keys(texts, idf, min_similarity), "bands")
     shared = bands.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
     open_bands = stored(bands.join(shared, "band").select("band", "node"), "bands")
-    links, labels = None, None
+    links, labels, n_leaders = None, None, LEADERS
     while not open_bands.isEmpty():
         # The first round settles most bands with one text each to compare with, the others take several.
         place = Window.partitionBy("band").orderBy("node")
         leaders = (open_bands.groupBy("band").agg(F.min("node").alias("a")).withColumn("last", F.col("a")) if labels is None else
-                   open_bands.withColumn("place", F.row_number().over(place)).filter(F.col("place") <= LEADERS)
+                   open_bands.withColumn("place", F.row_number().over(place)).filter(F.col("place") <= n_leaders)
                    .groupBy("band").agg(F.array_sort(F.collect_list("node")).alias("all"))
                    .select("band", F.explode("all").alias("a"), F.array_max("all").alias("last")))
         rest = open_bands.join(leaders, "band").filter("node > a").select("band", "a", F.col("node").alias("b"), "last")
@@ -182,8 +198,14 @@ def duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, k
         else:
             pairs = rest
         found = stored(_linked(pairs.select("a", "b").distinct(), texts, idf, min_similarity), "links")
-        links = found if links is None else links.union(found)
-        labels = components(links)
+        if labels is None:
+            links = found
+            labels = components(links)
+        else:
+            n_leaders = min(4 * n_leaders, MOST_LEADERS)
+            if not found.isEmpty():
+                links = links.union(found)
+                labels = components(links)
         # A band stays open while the texts after its leaders are in more than one class.
         classes = rest.filter("b > last").select("band", F.col("b").alias("node")).distinct().join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
         mixed_bands = classes.groupBy("band").agg(F.min("label").alias("x"), F.max("label").alias("y")).filter("x <> y").select("band")
