@@ -12,9 +12,12 @@ bucket adds to a rare shingle's count is a fixed share of the corpus, so weights
 size: only shingles that stand in a noticeable share of all documents weigh less.
 
 Equal texts are folded first, so a group of copies costs one comparison. In a band that several texts
-share, all are compared with the band's first text, then, where more than one class is left, with the next
-``LEADERS`` texts, then with four times as many, and so on, until every band holds one class or has no pair
-left to compare. Only pairs that are linked already are left out, and no group is ever gathered.
+share, all are compared with the band's first text. Where more than one class is left, the texts are grouped
+anew by their rarest shingles: two similar sets always share one of those that hold the first
+``1 - MIN_SIMILARITY`` of their weight, while texts that only share a common passage do not meet. In these
+groups all are compared with the first ``LEADERS`` texts, then with the next ones, four times as many, and
+so on, until every group holds one class or has no pair left to compare. Only pairs that are linked already
+are left out, and no group is ever gathered.
 
 Null and empty texts have no shingles and stay alone. Repeated rows belong to one document.
 """
@@ -133,6 +136,41 @@ def _band_keys(texts: DataFrame, idf: np.ndarray, min_similarity: float) -> Data
     return texts.select("node", "text").mapInArrow(sketch, "band long, node long")
 
 
+def rarest(text: np.ndarray, h: np.ndarray, weight: np.ndarray, idf: np.ndarray, min_similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles, rarest first, up to where the rest weighs less than ``min_similarity`` of the text's total.
+
+    All texts rank shingles alike. If two texts had none of these in common, all that they share would lie in
+    the rest of one of them, and be too little for the similarity.
+    """
+    order = np.lexsort((h, -idf[h & np.uint64(FREQUENCY_BUCKETS - 1)], text))
+    text, h, weight = text[order], h[order], weight[order].astype(np.float64)
+    _, starts, lengths = np.unique(text, return_index=True, return_counts=True)
+    before = np.cumsum(weight) - weight
+    total = np.add.reduceat(weight, starts) if len(text) else weight
+    left = np.repeat(total + before[starts], lengths) - before
+    keep = left >= (min_similarity - 1e-4) * np.repeat(total, lengths)
+    return text[keep], h[keep]
+
+
+def _rare_keys(texts: DataFrame, idf: np.ndarray, min_similarity: float) -> DataFrame:
+    """``band`` (one of the text's rarest shingles) and ``node``."""
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes = batch.column(0).to_numpy()
+            for first, _, data, offsets in blocks(batch.column(1)):
+                text, h = rarest(*weighted_sets(data, offsets, idf), idf, min_similarity)
+                yield pa.RecordBatch.from_arrays([pa.array(h.view(np.int64)), pa.array(nodes[first + text])], ["band", "node"])
+
+    return texts.select("node", "text").mapInArrow(pick, "band long, node long")
+
+
+def _unsettled(bands: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of the bands that hold more than one class."""
+    classes = bands.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    several = classes.groupBy("band").agg(F.min("label").alias("x"), F.max("label").alias("y")).filter("x <> y").select("band")
+    return classes.join(several, "band").select("band", "node")
+
+
 def weighted_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
     """Sum of the smaller weights over the sum of the larger ones; sets are (sorted hashes, weights)."""
     _, i, j = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
@@ -180,7 +218,7 @@ def duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, k
     bands = stored(_band_keys(texts, idf, min_similarity), "bands")
     shared = bands.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
     open_bands = stored(bands.join(shared, "band").select("band", "node"), "bands")
-    links, labels, n_leaders = None, None, LEADERS
+    links, labels, n_leaders, by_rarest = None, None, LEADERS, False
     while not open_bands.isEmpty():
         # The first round settles most bands with one text each to compare with, the others take several.
         place = Window.partitionBy("band").orderBy("node")
@@ -207,9 +245,14 @@ def duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, k
                 links = links.union(found)
                 labels = components(links)
         # A band stays open while the texts after its leaders are in more than one class.
-        classes = rest.filter("b > last").select("band", F.col("b").alias("node")).distinct().join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-        mixed_bands = classes.groupBy("band").agg(F.min("label").alias("x"), F.max("label").alias("y")).filter("x <> y").select("band")
-        open_bands = stored(classes.join(mixed_bands, "band").select("band", "node"), "bands")
+        left = _unsettled(rest.filter("b > last").select("band", F.col("b").alias("node")).distinct(), labels)
+        if by_rarest:
+            open_bands = stored(left, "bands")
+        else:
+            # A text linked to its leader may still be the only link of one that is not, so all of them stay.
+            by_rarest = True
+            keys = stored(_rare_keys(texts.join(left.select("node").distinct(), "node", "left_semi"), idf, min_similarity), "rare")
+            open_bands = stored(_unsettled(keys, labels), "bands")
 
     named = keyed.join(first, "digest", "left").withColumn("copy_of", F.when(F.col("blank"), F.col("doc_id")).otherwise(F.col("node")))
     out = named.select("doc_id", "copy_of").groupBy("doc_id").agg(F.min("copy_of").alias("copy_of"))
