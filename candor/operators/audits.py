@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candor.operators.selection import ALLOWED_NATIONALITIES
+from candor.operators.selection import ALLOWED_NATIONALITIES, allowed_candidates
 
 
 def application_dedup(applications: DataFrame, jobs: DataFrame, users: DataFrame) -> DataFrame:
@@ -96,39 +98,45 @@ def sheet_routing_changes(rows: DataFrame, job_config: DataFrame) -> DataFrame:
         .join(job_config.select("job_global_id", "sent_by", "name", "cc"), "job_global_id")
 
 
-def audit_outbox(outbox: DataFrame, excluded: DataFrame, users: DataFrame, limit: int,
-                 interval: int) -> DataFrame:
-    """Outbox rows that break a run's promises, one row per row and failed check.
+def _late_or_early(outbox: DataFrame, interval: int) -> DataFrame:
+    """Messages not sent exactly ``interval`` seconds after the one before; the first is always right.
 
-    Checks: 'excluded' (pair was excluded before the run), 'repeated', 'over_limit', 'rank_gap'
-    (a posting's ranks are not exactly 1..n), 'not_allowed' (nationality) and 'spacing'. Spacing
-    is checked without a global sort: with n messages starting at the earliest send time, every
-    message must sit on its own slot start + interval x k with k in 0..n-1, which is the same as
-    consecutive messages being exactly ``interval`` seconds apart.
+    Time is cut into slots of one interval, so a message's right predecessor is the last one of the slot
+    before its own, and any message that is not the first of its slot comes too early. Nothing is sorted
+    beyond a slot. Messages of the same time count in the order of their IDs.
     """
-    from candor.operators.selection import allowed_candidates
+    step = interval * 1_000_000
+    timed = outbox.withColumn("at", F.unix_micros(F.col("send_at").cast("timestamp")))
+    slot = F.floor(F.col("at") / step)
+    order = Window.partitionBy("slot").orderBy("at", "job_global_id", "candidate_id", "rec_rank")
+    placed = timed.withColumn("slot", slot).withColumn("place", F.row_number().over(order))
+    before = timed.groupBy((slot + 1).alias("slot")).agg(F.max("at").alias("before"))
+    start = timed.agg(F.min("at").alias("start"))
+    right = (F.col("place") == 1) & ((F.col("at") == F.col("start")) | F.coalesce(F.col("at") - F.col("before") == step, F.lit(False)))
+    return placed.join(before, "slot", "left").crossJoin(start).filter(~right)
+
+
+def audit_outbox(outbox: DataFrame, history: DataFrame, staff: DataFrame, users: DataFrame, limit: int,
+                 interval: int) -> DataFrame:
+    """Outbox rows that break a run's promises, one row per pair and failed check.
 
+    Checks: 'excluded' (the pair was in ``history``, or the candidate in ``staff``, before the run),
+    'repeated', 'over_limit', 'rank_gap' (a posting's ranks are not exactly 1..n), 'not_allowed'
+    (nationality) and 'spacing'.
+    """
     o = outbox.select("job_global_id", "candidate_id", "rec_rank", "send_at")
     pair = ["job_global_id", "candidate_id"]
-
-    def flag(df: DataFrame, name: str) -> DataFrame:
-        return df.select(*pair).withColumn("check_name", F.lit(name))
-
-    excl = flag(o.join(excluded.select(*pair), pair, "left_semi"), "excluded")
-    rep = flag(o.join(o.groupBy(*pair).count().filter(F.col("count") > 1), pair, "left_semi"), "repeated")
-    over = flag(o.filter(F.col("rec_rank") > limit), "over_limit")
     ranks = o.groupBy("job_global_id").agg(F.count("*").alias("n"), F.countDistinct("rec_rank").alias("d"),
                                            F.min("rec_rank").alias("lo"), F.max("rec_rank").alias("hi"))
     gappy = ranks.filter((F.col("lo") != 1) | (F.col("hi") != F.col("n")) | (F.col("d") != F.col("n")))
-    gap = flag(o.join(gappy.select("job_global_id"), "job_global_id", "left_semi"), "rank_gap")
-    nat = flag(o.join(allowed_candidates(users), "candidate_id", "left_anti"), "not_allowed")
-    bounds = o.agg(F.count("*").alias("n_all"), F.min("send_at").alias("t0"))
-    offs = o.crossJoin(bounds).withColumn(
-        "off", F.unix_micros(F.col("send_at").cast("timestamp")) - F.unix_micros(F.col("t0").cast("timestamp")))
-    step = F.lit(interval * 1_000_000)
-    offs = offs.withColumn("slot", F.floor(F.col("off") / step))
-    taken = offs.groupBy("slot").agg(F.count("*").alias("on_slot"))
-    offs = offs.join(taken, "slot")
-    bad = (F.col("off") % step != 0) | (F.col("slot") >= F.col("n_all")) | (F.col("on_slot") > 1)
-    spacing = flag(offs.filter(bad), "spacing")
-    return excl.unionByName(rep).unionByName(over).unionByName(gap).unionByName(nat).unionByName(spacing).distinct()
+    failed = {
+        "excluded": o.join(history.select(*pair), pair, "left_semi").select(*pair)
+        .unionByName(o.join(staff.select("candidate_id"), "candidate_id", "left_semi").select(*pair)),
+        "repeated": o.groupBy(*pair).count().filter(F.col("count") > 1),
+        "over_limit": o.filter(F.col("rec_rank") > limit),
+        "rank_gap": o.join(gappy.select("job_global_id"), "job_global_id", "left_semi"),
+        "not_allowed": o.join(allowed_candidates(users), "candidate_id", "left_anti"),
+        "spacing": _late_or_early(o, interval),
+    }
+    rows = [df.select(*pair, F.lit(name).alias("check_name")) for name, df in failed.items()]
+    return reduce(DataFrame.unionByName, rows).distinct()

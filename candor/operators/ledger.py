@@ -7,7 +7,7 @@ derived from the ledger, is unchanged by it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candor.functions.json_ids import decode_json_id, is_json_nonempty_string
@@ -143,3 +143,14 @@ def staff_exposure(staff: DataFrame, scores: DataFrame, ledger: DataFrame) -> Da
     return scored.join(led, "user_global_id", "full").select(
         "user_global_id", F.coalesce("n_scored_postings", z).alias("n_scored_postings"),
         F.coalesce("n_ledger_rows", z).alias("n_ledger_rows"))
+
+
+def recommended_outcomes(compacted: DataFrame, applications: DataFrame, jobs: DataFrame, users: DataFrame) -> DataFrame:
+    """Applications by status, and their share, for people recommended before they applied and for all others."""
+    applied = applicant_pairs(applications, posting_map(jobs), users, extra=("id", "status", "created_at")) \
+        .filter("job_global_id is not null and candidate_id is not null").dropDuplicates(["id"])
+    sent = compacted.select(F.col("job_id").alias("job_global_id"), "candidate_id", "first_recommended_at")
+    source = F.when(F.col("first_recommended_at") <= F.to_date("created_at"), "recommended").otherwise("organic")
+    counts = applied.join(sent, ["job_global_id", "candidate_id"], "left").groupBy(source.alias("source"), "status") \
+        .agg(F.count("*").alias("n_applications"))
+    return counts.withColumn("share", F.col("n_applications") / F.sum("n_applications").over(Window.partitionBy("source")))

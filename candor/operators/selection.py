@@ -162,3 +162,23 @@ def pool_runway(keys: DataFrame, eligible: DataFrame, ledger_pairs: DataFrame, l
                      F.coalesce("e", z).cast("bigint").alias("n_eligible"))
     return out.withColumn("full_runs_left", F.floor(F.col("n_eligible") / F.lit(limit)).cast("bigint")) \
         .withColumn("last_run_size", (F.col("n_eligible") % F.lit(limit)).cast("bigint"))
+
+
+def score_version_quality(scores: DataFrame, applicants: DataFrame) -> DataFrame:
+    """Per scoring version, the chance that an applicant scores higher than another person of the same posting.
+
+    People are counted per score value first, so each applicant is compared with all others through running
+    sums over a posting's distinct scores, never pair by pair. Ties count one half.
+    """
+    pair = ["job_global_id", "candidate_id"]
+    best = scores.filter(F.col("score").isNotNull()).groupBy("version", *pair).agg(F.max("score").alias("score"))
+    applied = applicants.select(*pair).distinct().withColumn("hit", F.lit(1))
+    values = best.join(applied, pair, "left").groupBy("version", "job_global_id", "score").agg(
+        F.count("hit").alias("hits"), (F.count("*") - F.count("hit")).alias("misses"))
+    posting = Window.partitionBy("version", "job_global_id")
+    lower = F.coalesce(F.sum("misses").over(posting.orderBy("score").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    each = values.select("version", "hits", (F.col("hits") * F.sum("misses").over(posting)).alias("compared"),
+                         (F.col("hits") * (2 * lower + F.col("misses"))).alias("halves"))
+    total = each.groupBy("version").agg(F.sum("hits").alias("n_hits"), F.sum("compared").alias("n_compared"), F.sum("halves").alias("halves"))
+    return total.select("version", "n_hits", "n_compared",
+                        F.when(F.col("n_compared") > 0, F.col("halves") / 2 / F.col("n_compared")).alias("auc"))

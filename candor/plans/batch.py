@@ -179,10 +179,14 @@ def exclusion_text_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     return s.select("job_global_id", ids_from_json_text(F.col("text")).alias("ids"))
 
 
+def requests_for(inp: RunInputs) -> DataFrame:
+    s = ex.exclusion_sets(inp.known, inp.exclusion_pairs())
+    return s.select("job_global_id", request_json(F.col("job_global_id"), F.col("excluded_ids")).alias("request"))
+
+
 def recommend_requests(spark: SparkSession, root: str) -> DataFrame:
     """The recommender request of every known requested posting."""
-    s = exclusion_sets(spark, root)
-    return s.select("job_global_id", request_json(F.col("job_global_id"), F.col("excluded_ids")).alias("request"))
+    return requests_for(RunInputs(spark, root))
 
 
 # Selection --------------------------------------------------------------------------------------
@@ -253,6 +257,12 @@ def send_schedule(spark: SparkSession, root: str) -> DataFrame:
     return s.select("job_global_id", "candidate_id", "rec_rank", "seq", "send_at")
 
 
+def score_version_quality(spark: SparkSession, root: str) -> DataFrame:
+    """How well each scoring version ranks people who applied above people who did not."""
+    inp = RunInputs(spark, root)
+    return sel.score_version_quality(inp.scores, ex.applicant_pairs(inp.applications, ex.posting_map(inp.jobs), inp.users))
+
+
 # Ledger reports ---------------------------------------------------------------------------------
 
 def ledger_compaction_frame(spark: SparkSession, root: str) -> DataFrame:

@@ -28,14 +28,29 @@ def application_dedup(spark: SparkSession, root: str) -> DataFrame:
     return store.ensure(snapshot, lambda: batch.application_dedup_frame(spark, root))
 
 
+def quarantined_sheets(spark: SparkSession, root: str) -> DataFrame:
+    """The stored rejects of the landed sheets: each bad sheet or row, the reason and the missing header name.
+
+    They are kept per snapshot of the landed sheets and written anew when sheets land.
+    """
+    store = AttemptStore(spark, f"{work_dir(spark, 'sheet_job_config', root)}/sheet_rejects")
+    snapshot = input_fingerprint(spark, table_path(root, "sheet_docs"))
+    return store.ensure(snapshot, lambda: sheets.sheet_rejects(RunInputs(spark, root).docs))
+
+
+def sheet_header_bind(spark: SparkSession, root: str) -> DataFrame:
+    """The four required columns bound by header name in each valid sheet; the others are quarantined."""
+    quarantined_sheets(spark, root)
+    return batch.sheet_header_bind(spark, root)
+
+
 def sheet_job_config(spark: SparkSession, root: str) -> DataFrame:
-    """Parse every landed sheet, write the rejects (with reasons) and the job config, and read the
-    config back. Both are kept per snapshot of the landed sheets and rebuilt when sheets land."""
-    folder = work_dir(spark, "sheet_job_config", root)
+    """Parse every landed sheet, quarantine what a run cannot use, write the job config and read it back.
+    The config is kept per snapshot of the landed sheets and rebuilt when sheets land."""
+    quarantined_sheets(spark, root)
     snapshot = input_fingerprint(spark, table_path(root, "sheet_docs"))
-    inp = RunInputs(spark, root)
-    AttemptStore(spark, f"{folder}/sheet_rejects").ensure(snapshot, lambda: sheets.sheet_rejects(inp.docs))
-    return AttemptStore(spark, f"{folder}/job_config").ensure(snapshot, lambda: inp.job_config)
+    store = AttemptStore(spark, f"{work_dir(spark, 'sheet_job_config', root)}/job_config")
+    return store.ensure(snapshot, lambda: RunInputs(spark, root).job_config)
 
 
 def _compacted_store(spark: SparkSession, root: str) -> AttemptStore:
@@ -69,6 +84,12 @@ def recommendation_conversions(spark: SparkSession, root: str) -> DataFrame:
     return led.recommendation_conversions(ledger_compaction(spark, root), inp.applications, inp.jobs, inp.users)
 
 
+def recommended_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Whether people recommended before applying (by the compacted ledger) get further than others."""
+    inp = RunInputs(spark, root)
+    return led.recommended_outcomes(ledger_compaction(spark, root), inp.applications, inp.jobs, inp.users)
+
+
 def ledger_merge(spark: SparkSession, root: str) -> DataFrame:
     """Upsert 'run-1''s outbox pairs into the compacted ledger; merging a run again is a no-op.
 

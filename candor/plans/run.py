@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from candor.functions.json_ids import decode_json_id, encode_json_id
 from candor.functions.payloads import message_json
-from candor.operators import schedule
+from candor.operators import exclusions, schedule
 from candor.operators.audits import audit_outbox
 from candor.plans import batch
 from candor.plans.inputs import RunInputs
@@ -60,6 +60,7 @@ class RunWorkspace:
         self.status = AttemptStore(spark, f"{folder}/job_status")
         self.config = AttemptStore(spark, f"{folder}/job_config")
         self.rejects = AttemptStore(spark, f"{folder}/sheet_rejects")
+        self.runs = AttemptStore(spark, f"{folder}/runs")
 
     def ledger(self, without: str | None = None) -> DataFrame:
         """The input ledger plus every completed run's append, optionally without one run's.
@@ -72,6 +73,30 @@ class RunWorkspace:
             return base
         return base.unionByName(self.spark.read.schema(base.schema).parquet(*paths))
 
+    def record(self, params: RunParams, inputs: RunInputs) -> None:
+        """Keep the run's date and the files of applications and staff that it read, as one row."""
+        files = [inputs.applications.inputFiles(), inputs.staff.inputFiles()]
+        self.runs.ensure(params.run_id, lambda: self.spark.createDataFrame(
+            [(params.run_id, *files, params.run_date)], "run_id string, applications array<string>, staff array<string>, run_date string")
+            .coalesce(1))
+
+    def history(self) -> DataFrame:
+        """One row per stored run: its date, and the postings, messages and ledger rows that it stored."""
+        keys = self.runs.keys()
+
+        def stored(table: AttemptStore, columns: list[str]) -> DataFrame:
+            """All runs' rows of a table, with the run's folder name as ``key``, by one scan."""
+            paths = [path for path in map(table.committed, keys) if path]
+            schema = self.spark.read.parquet(paths[0]).select(*columns).schema.add("key", "string")
+            return self.spark.read.schema(schema).option("basePath", table.base).parquet(*paths)
+
+        sent = stored(self.outbox, ["job_global_id"]).groupBy(F.col("key").alias("run_id")).agg(
+            F.countDistinct("job_global_id").alias("n_postings"), F.count("*").alias("n_messages"))
+        added = stored(self.ledger_appends, ["job_id"]).groupBy(F.col("key").alias("run_id")).agg(F.count("*").alias("n_ledger_rows"))
+        runs = stored(self.runs, ["run_id", "run_date"]).join(sent, "run_id", "left").join(added, "run_id", "left")
+        return runs.select("run_id", F.to_date("run_date").alias("recommend_at"),
+                           *[F.coalesce(n, F.lit(0)).cast("bigint").alias(n) for n in ("n_postings", "n_messages", "n_ledger_rows")])
+
     def added_rows(self, run_id: str) -> DataFrame | None:
         return self.ledger_appends.read(run_id)
 
@@ -109,7 +134,7 @@ class ScoreRoute:
     def select(self, inputs: RunInputs, params: RunParams) -> DataFrame:
         return batch.recommendations_for(inputs, params.run_date, params.limit)
 
-    def status(self, inputs: RunInputs, config: DataFrame, outbox: DataFrame) -> DataFrame:
+    def status(self, inputs: RunInputs, config: DataFrame, outbox: DataFrame, params: RunParams) -> DataFrame:
         return _job_status(config, inputs.jobs, outbox)
 
 
@@ -144,6 +169,7 @@ def execute_run(ws: RunWorkspace, params: RunParams, docs: DataFrame | None = No
         inputs = RunInputs(spark, ws.root, ledger=ws.ledger(without=run_id), docs=docs)
         ws.rejects.ensure(run_id, lambda: sheets.sheet_rejects(inputs.docs))
         config = ws.config.ensure(run_id, lambda: inputs.job_config)
+        ws.record(params, inputs)
         if stop == "before_outbox":
             raise RunInterrupted(stop)
         inputs = RunInputs(spark, ws.root, ledger=inputs.ledger, docs=docs, job_config=config)
@@ -170,7 +196,7 @@ def execute_run(ws: RunWorkspace, params: RunParams, docs: DataFrame | None = No
     if ws.status.committed(run_id) is None:
         inputs = RunInputs(spark, ws.root, ledger=ws.ledger(without=run_id), docs=docs,
                            job_config=ws.config.read(run_id))
-        ws.status.write(route.status(inputs, ws.config.read(run_id), outbox), run_id)
+        ws.status.write(route.status(inputs, ws.config.read(run_id), outbox, params), run_id)
     return outbox.select(*OUTBOX_COLUMNS)
 
 
@@ -199,12 +225,37 @@ def ledger_append(spark: SparkSession, root: str) -> DataFrame:
     return ws.ledger()
 
 
+def _two_runs(spark: SparkSession, root: str) -> RunWorkspace:
+    ws = workspace(spark, root, "repeat_run")
+    for run_id in ("run-1", "run-2"):
+        execute_run(ws, RunParams(run_id=run_id))
+    return ws
+
+
 def repeat_run(spark: SparkSession, root: str) -> DataFrame:
     """A second run the same day, after the first recorded its pairs: the next best candidates."""
-    ws = workspace(spark, root, "repeat_run")
+    return _two_runs(spark, root).outbox.read("run-2").select("job_global_id", "candidate_id", "rec_rank", "score")
+
+
+def run_history(spark: SparkSession, root: str) -> DataFrame:
+    """What each stored run sent and recorded, after two runs and a repeated start of the first."""
+    ws = _two_runs(spark, root)
     execute_run(ws, RunParams(run_id="run-1"))
-    execute_run(ws, RunParams(run_id="run-2"))
-    return ws.outbox.read("run-2").select("job_global_id", "candidate_id", "rec_rank", "score")
+    return ws.history()
+
+
+def latest_sheet_run(spark: SparkSession, root: str) -> DataFrame:
+    """The daily run 'daily-1': serve only the newest valid sheet, dated and timed by when it was fetched."""
+    ws = workspace(spark, root, "daily_run")
+    docs = read_table(spark, root, "sheet_docs")
+    newest = (sheets.parse_documents(docs).filter("reason is null and doc_id is not null and fetched_at is not null")
+              .agg(F.max(F.struct("fetched_at", "doc_id")).alias("d")).first())["d"]
+    if newest is None:
+        return execute_run(ws, RunParams(run_id="daily-1"), docs=docs.filter("false"))
+    fetched = newest["fetched_at"]
+    sheet = docs.filter((F.col("doc_id") == newest["doc_id"]) & (F.col("fetched_at") == F.to_timestamp_ntz(F.lit(str(fetched)))))
+    params = RunParams(run_id="daily-1", run_date=str(fetched.date()), start=str(fetched))
+    return execute_run(ws, params, docs=sheet)
 
 
 def run_restart(spark: SparkSession, root: str) -> DataFrame:
@@ -225,9 +276,16 @@ def run_restart(spark: SparkSession, root: str) -> DataFrame:
 
 
 def outbox_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Check 'run-1''s outbox against the run's promises; a correct run gives no rows."""
+    """Check 'run-1''s outbox against the run's promises; a correct run gives no rows.
+
+    Applications and staff are read from the files that the run read, so those landed later don't count.
+    """
     ws = workspace(spark, root, "score_run")
     outbox = execute_run(ws, RunParams())
-    inputs = RunInputs(spark, root, ledger=ws.ledger(without="run-1"))
-    return audit_outbox(outbox, inputs.exclusion_pairs(), inputs.users, limit=RunParams().limit,
+    inputs = RunInputs(spark, root)
+    seen = ws.runs.read("run-1").first()
+    applications, staff = (spark.read.parquet(*seen[table]) for table in ("applications", "staff"))
+    keys = outbox.select("job_global_id").distinct()
+    history = exclusions.history_pairs(keys, applications, inputs.jobs, inputs.users, ws.ledger(without="run-1"))
+    return audit_outbox(outbox, history, exclusions.staff_ids(staff), inputs.users, limit=RunParams().limit,
                         interval=RunParams().interval_seconds)

@@ -94,3 +94,39 @@ def test_recommender_route_run_writes_outbox_status_and_ledger(spark, scratch):
     assert added == [("j1", '"u1"'), ("j1", '"u3"')]
     again = run.execute_run(ws, run.RunParams(), route=RecommenderRoute())
     assert rows(again, "job_global_id", "candidate_id", "rec_rank") == got
+
+
+def test_call_run_stores_replies_before_serving_them(spark, scratch):
+    from candor.plans import run
+    root = _case(spark, scratch, [])
+    ws = run.RunWorkspace(spark, root, f"{scratch}/calls")
+
+    known = {"j1": _reply("u1", "u2", "s1", "u1", "u3"), "j3": "not JSON"}
+
+    def answers(row):
+        if row["job_global_id"] not in known:
+            raise TimeoutError("no answer")
+        return known[row["job_global_id"]]
+
+    def silent(row):
+        raise AssertionError("called again")
+
+    outbox = run.execute_run(ws, run.RunParams(), route=recommender.CallRoute(ws, answers))
+    assert rows(outbox, "job_global_id", "candidate_id", "rec_rank") == [("j1", "u1", 1), ("j1", "u3", 2)]
+    status = rows(ws.status.read("run-1"), "job_global_id", "status", "n_recommended", "error")
+    assert status == [("j1", "ok", 2, None), ("j2", "failed", 0, "TimeoutError: no answer"), ("j3", "failed", 0, "bad_json"),
+                      ("zz", "unknown_job", 0, None)]
+    # A run stopped between the calls and the outbox serves the stored replies.
+    stopped = run.RunWorkspace(spark, root, f"{scratch}/stopped")
+    try:
+        run.execute_run(stopped, run.RunParams(), route=recommender.CallRoute(stopped, answers), stop="during_outbox")
+    except run.RunInterrupted:
+        pass
+    again = run.execute_run(stopped, run.RunParams(), route=recommender.CallRoute(stopped, silent))
+    assert rows(again, "job_global_id", "candidate_id") == [("j1", "u1"), ("j1", "u3")]
+
+
+def test_call_run_answers_from_earlier_replies(spark, scratch):
+    replies = [("j1", 200, _reply("u3", "u2")), ("j1", 500, ""), ("j1", 200, _reply("u1", "u3")), ("j2", 502, "Bad Gateway"), ("j3", 200, "{}")]
+    out = rows(recommender.recommender_call_run(spark, _case(spark, scratch, replies)), "job_global_id", "status", "candidate_ids")
+    assert out == [("j1", "ok", ["u3", "u1"]), ("j2", "failed", []), ("j3", "ok", []), ("zz", "unknown_job", [])]

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 from builders import HEADER, T0, sheet, write_tables
 
 from candor.functions.json_ids import decode_json_id
+from candor.operators.audits import audit_outbox
 from candor.plans import maintenance, run
 from candor.plans.store import AttemptStore
 from candor.sources.tables import Tables
@@ -94,3 +96,40 @@ def test_successive_runs_match_sequential_runs(spark, scratch):
     for doc_id in (1, 2):
         out = run.execute_run(ws, run.RunParams(run_id=f"doc-{doc_id}"), docs=docs.filter(f"doc_id = {doc_id}"))
         assert set(_pairs(out)) == by_doc[doc_id]
+
+
+def test_audit_reports_each_broken_promise(spark):
+    sent = [("a", "p1", 1, 0), ("a", "p2", 2, 10), ("a", "known", 3, 20), ("a", "staff", 4, 30), ("a", "other", 5, 40),
+            ("b", "p1", 1, 50), ("b", "p3", 2, 70), ("b", "p4", 3, 80),
+            ("c", "p1", 1, 90), ("c", "p1", 2, 100), ("d", "p2", 2, 110), ("e", "p5", 1, 120), ("e", "p6", 2, 120),
+            *[("f", f"q{i}", i, 120 + 10 * i) for i in range(1, 7)]]
+    start = dt.datetime(2024, 2, 1, 0, 0, 3)
+    outbox = spark.createDataFrame([(j, c, r, start + dt.timedelta(seconds=s)) for j, c, r, s in sent],
+                                   "job_global_id string, candidate_id string, rec_rank long, send_at timestamp_ntz")
+    people = {c: "Malaysian" for _, c, _, _ in sent} | {"other": "Other"}
+    users = spark.createDataFrame(list(people.items()), "global_id string, nationality string")
+    history = spark.createDataFrame([("a", "known"), ("b", "known")], "job_global_id string, candidate_id string")
+    staff = spark.createDataFrame([("staff",)], "candidate_id string")
+    found = sorted(tuple(r) for r in audit_outbox(outbox, history, staff, users, limit=5, interval=10).collect())
+    assert found == sorted([("a", "known", "excluded"), ("a", "staff", "excluded"), ("a", "other", "not_allowed"), ("b", "p3", "spacing"),
+                            ("c", "p1", "repeated"), ("d", "p2", "rank_gap"), ("e", "p6", "spacing"), ("f", "q6", "over_limit")])
+
+
+def test_daily_run_serves_only_the_newest_valid_sheet(spark, scratch):
+    newest = T0.replace(month=3, microsecond=250000)
+    docs = [(3, newest, sheet([HEADER, ["j2", "new"], ["zz"]])), (1, newest, sheet([HEADER, ["j1", "tie"]])),
+            (2, T0, sheet([HEADER, ["j1", "old"], ["j2", "old"]])), (4, newest.replace(month=4), sheet([["global_id", "name"], ["j1"]]))]
+    scores = [(j, f"p{i}", i, "v1.2") for j in ("j1", "j2") for i in range(3)]
+    root = write_tables(spark, scratch, sheet_docs=docs, jobs=[(1, "j1", "t", T0), (2, "j2", "t", T0)], match_scores=scores,
+                        users=[(i, f"p{i}", "", T0) for i in range(3)])
+    first = run.latest_sheet_run(spark, root).orderBy("send_at").collect()
+    assert [(r["job_global_id"], r["candidate_id"], r["recommend_at"]) for r in first] == [("j2", f"p{i}", newest.date()) for i in (2, 1, 0)]
+    assert [r["send_at"] for r in first] == [newest + dt.timedelta(seconds=10 * i) for i in range(3)]
+    assert json.loads(first[0]["payload"])["sent_by"] == "new"
+    assert {r["job_global_id"]: r["status"] for r in run.workspace(spark, root, "daily_run").status.read("daily-1").collect()} == {"j2": "ok", "zz": "unknown_job"}
+    assert run.latest_sheet_run(spark, root).count() == 3
+    assert [tuple(r)[2:] for r in run.workspace(spark, root, "daily_run").history().collect()] == [(1, 3, 3)]
+
+
+def test_daily_run_without_a_valid_sheet_sends_nothing(spark, scratch):
+    assert run.latest_sheet_run(spark, write_tables(spark, scratch, sheet_docs=[(1, T0, "{}")])).isEmpty()
