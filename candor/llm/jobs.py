@@ -30,7 +30,7 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def secrets(spark: SparkSession, root: str) -> DataFrame:
     """The secrets of every document: counts per kind, a digest of the fixed patterns' spans, and all spans."""
     docs = read_table(spark, root, "documents", ["doc_id", "text"])
-    found = docs.select("doc_id", secret_scan.secret_spans(F.col("text")).alias("spans"))
+    found = docs.select("doc_id", secret_scan.secret_spans(F.col("text"), secret_scan.learn_words(docs)).alias("spans"))
 
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")

@@ -39,7 +39,7 @@ def no_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def masked_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, with secrets replaced by a mark and ``n_chars`` counted anew where one was found."""
     spans = "_secrets_" + "_" * max(map(len, docs.columns))
-    found = docs.withColumn(spans, secret_scan.secret_spans(F.col("text")))
+    found = docs.withColumn(spans, secret_scan.secret_spans(F.col("text"), secret_scan.learn_words(docs)))
     clean = found.withColumn("text", secret_scan.redacted(F.col("text"), F.col(spans)))
     if "n_chars" in docs.columns:
         clean = clean.withColumn("n_chars", F.when(F.size(spans) > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars")))
