@@ -36,11 +36,13 @@ KINDS = (*BASE_KINDS, "guess")
 ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-# Where people write credentials: a name with a separator or "is", or the user part of an address.
+# Where people write credentials: a name with a separator or "is", "Bearer", or the user part of an address. Further
+# words may be joined to the name by _, - or . on both sides, as in DB_PASS or secret_access_key. The search goes on
+# at the next name in such a chain, so each part is read once.
+NAME = r"(?ai:passwords?|passwd|pwd|pass|passphrase|passcode|secret|token|api[_ -]?key|credentials?|bearer|private[_-]?key)(?![^\W_])"
 CONTEXT = re.compile(
-    r"""(?:\b(?ai:passwords?|passwd|pwd|pass|passphrase|passcode|secret|token|api[_ -]?key|credentials?|bearer|private[_-]?key)"""
-    r"""["']?\x20*(?:[:=]|=>|\x20is\x20)\x20*["']?|://[^\s:/@]{1,64}:)([^\s"'<>@]{6,})""")
-
+    rf"""(?:(?<![^\W_]){NAME}(?:[_.-]++(?!{NAME})[^\W_]++)*+["']?\x20*(?:[:=]|=>|\x20is\x20)\x20*["']?(?:(?ai:bearer)\x20+)?"""
+    r"""|(?<![^\W_])(?ai:bearer)\x20+["']?|://[^\s:/@]{1,64}:)([^\s"'<>@]{6,})""")
 # Every match of ASSIGN or CONTEXT holds one of these. One fast pass tells which texts need the slower patterns.
 HINT = r"(?i)pass|pwd|secret|token|api|credential|bearer|private|://"
 
