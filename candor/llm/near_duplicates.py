@@ -7,9 +7,10 @@ similarity ``MIN_SIMILARITY`` or more are linked. Linked documents form a class,
 ``doc_id``. The total weights of two similar sets differ by little, so a band only brings together
 documents of neighbouring total weight: a passage that stands in texts of all lengths makes no large band.
 
-Document frequencies come from all documents, in a table of ``FREQUENCY_BUCKETS`` hashed counts. What a
+Document frequencies come from all distinct texts, in a table of ``FREQUENCY_BUCKETS`` hashed counts. What a
 bucket adds to a rare shingle's count is a fixed share of the corpus, so weights mean the same at any
-size: only shingles that stand in a noticeable share of all documents weigh less.
+size: only shingles that stand in a noticeable share of all distinct texts weigh less. Copies count once;
+else what a much copied text shares with its near copies would weigh too little to link them.
 
 Equal texts are folded first, so a group of copies costs one comparison. In a band that several texts
 share, all are compared with the band's first text. Where more than one class is left, the texts are grouped
@@ -58,25 +59,24 @@ _UNIFORM = _U.astype(np.float32)
 
 
 def document_frequencies(texts: DataFrame) -> np.ndarray:
-    """Documents per shingle bucket, over all texts. ``texts`` has the columns ``text`` and ``copies``."""
+    """Texts per shingle bucket. Each row of ``texts`` counts once, so equal texts must be folded before."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(FREQUENCY_BUCKETS, np.int64)
         for batch in batches:
-            copies = batch.column(1).to_numpy(zero_copy_only=False)
-            for first, _, data, offsets in blocks(batch.column(0)):
-                text, h, _ = counted(shingles(hash_words(data, offsets)))
-                total += np.bincount(h & np.uint64(FREQUENCY_BUCKETS - 1), copies[first + text], FREQUENCY_BUCKETS).astype(np.int64)
+            for _, _, data, offsets in blocks(batch.column(0)):
+                _, h, _ = counted(shingles(hash_words(data, offsets)))
+                total += np.bincount((h & np.uint64(FREQUENCY_BUCKETS - 1)).astype(np.int64), minlength=FREQUENCY_BUCKETS)
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(total[at])], ["bucket", "n"])
 
-    sums = texts.select("text", "copies").mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    sums = texts.select("text").mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros(FREQUENCY_BUCKETS, np.int64)
     out[sums["bucket"].to_numpy()] = sums["n"].to_numpy()
     return out
 
 
 def inverse_frequencies(frequencies: np.ndarray, documents: int) -> np.ndarray:
-    """Weight per bucket: 1 plus the logarithm of documents per document with the shingle."""
+    """Weight per bucket: 1 plus the logarithm of distinct texts per text with the shingle."""
     return (1 + np.log((documents + 1) / (np.minimum(frequencies, documents) + 1))).astype(np.float32)
 
 
@@ -209,11 +209,10 @@ def duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, k
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text")).filter("doc_id is not null")
     digest = F.struct(F.xxhash64("text").alias("h"), F.hash("text").alias("g"), F.length("text").alias("n"))
     keyed = rows.select("doc_id", digest.alias("digest"), (F.btrim("text", F.lit(" \t\n\x0b\f\r")) == "").alias("blank"))
-    first = stored(keyed.filter("not blank").groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")), "copies")
-    texts = rows.join(first.select(F.col("node").alias("doc_id"), "copies", F.col("digest").alias("own")), "doc_id")
-    texts = stored(texts.filter(digest == F.col("own")).select(F.col("doc_id").alias("node"), "copies", "text"), "texts")
-    n = first.agg(F.sum("copies")).first()[0] or 0
-    idf = inverse_frequencies(document_frequencies(texts), n)
+    first = stored(keyed.filter("not blank").groupBy("digest").agg(F.min("doc_id").alias("node")), "distinct")
+    texts = rows.join(first.select(F.col("node").alias("doc_id"), F.col("digest").alias("own")), "doc_id")
+    texts = stored(texts.filter(digest == F.col("own")).select(F.col("doc_id").alias("node"), "text"), "texts")
+    idf = inverse_frequencies(document_frequencies(texts), first.count())
 
     bands = stored(_band_keys(texts, idf, min_similarity), "bands")
     shared = bands.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
