@@ -4,8 +4,8 @@ A cumulative-link model gives P(grade > j) = sigmoid(w x - threshold_j): all gra
 the words that a text contains, and only the thresholds differ. The expected severity is the sum of
 these probabilities. Words are case-folded and split at ASCII punctuation.
 
-The model is fitted on a bounded sample of about ``SAMPLE_DOCS`` graded documents, drawn by hash, of
-which at most ``SAMPLE_WORDS`` distinct words each count. Every whole text is scored; a null or empty
+The model is fitted on a bounded sample of at most about ``SAMPLE_DOCS`` distinct graded texts, drawn by hash, of
+which at most ``SAMPLE_WORDS`` distinct words each count. Copies with the same grade count once. Every whole text is scored; a null or empty
 text has no words and gets the severity of the thresholds alone.
 """
 
@@ -92,7 +92,7 @@ def learn_severity(graded: DataFrame, seed: int = 5, text: str = "text", grade:
                 lists = [h[a:min(b, a + SAMPLE_WORDS)].astype(np.int64) for a, b in zip(cuts, cuts[1:], strict=False)]
                 yield pa.RecordBatch.from_arrays([pa.array(lists, pa.list_(pa.int64())), batch.column(1)[first:last]], ["words", "grade"])
 
-    sample = rows.filter(draw <= min(1.0, SAMPLE_DOCS / max(n, 1))).mapInArrow(features, "words array<long>, grade int").toArrow()
+    sample = rows.filter(draw <= min(1.0, SAMPLE_DOCS / max(n, 1))).distinct().mapInArrow(features, "words array<long>, grade int").toArrow()
     words, grades = sample["words"].combine_chunks(), sample["grade"].to_numpy().astype(np.int64)
     if not len(grades):
         return SeverityModel(np.zeros(0, np.int64), np.zeros(0), np.full(1, 20.0))
