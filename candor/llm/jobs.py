@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candor.llm import decontamination, language, language_model, mixing, near_duplicates, quality_rules, repeats, secret_scan, token_rollup, toxicity
+from candor.llm import decontamination, language, language_model, mixing, near_duplicates, quality_rules, repeats, secret_scan, sharding, token_rollup, toxicity
 from candor.session import checkpoint_root
 from candor.sources.tables import read_table
 
@@ -109,3 +109,11 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     n_removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
     return found.select("doc_id", (F.octet_length("kept") + n_removed).cast("long").alias("n_bytes"), n_removed.alias("n_removed"),
                         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def shuffled_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document lands when all are shuffled into 16 shards of equal length."""
+    shards = sharding.write_shards(read_table(spark, root, "documents"), 16)
+    text = F.coalesce("text", F.lit(""))
+    return shards.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+                         F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
