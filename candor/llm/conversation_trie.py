@@ -69,7 +69,8 @@ def _shards(encoded: DataFrame, shard_turns: int) -> DataFrame:
                                                   F.struct(F.lit(1).alias("side"), F.col("after").alias("codes")))).alias("n"))
     near = near.select("shard", "n.*").filter("codes is not null")
     none = F.lit(None)
-    return dealt.withColumn("side", F.lit(0)).unionByName(near.withColumns({"conv_id": none.cast("long"), "sizes": none.cast("array<long>")}))
+    whole = dealt.withColumn("side", F.lit(0)).unionByName(near.withColumns({"conv_id": none.cast("long"), "sizes": none.cast("array<long>")}))
+    return whole.repartition(n_shards, "shard")
 
 
 def common_length(a: tuple[int, ...], b: tuple[int, ...]) -> int:

@@ -7,18 +7,21 @@ similarity ``MIN_SIMILARITY`` or more are linked. Linked documents form a class,
 ``doc_id``. The total weights of two similar sets differ by little, so a band only brings together
 documents of neighbouring total weight: a passage that stands in texts of all lengths makes no large band.
 
-Document frequencies come from all distinct texts, in a table of ``FREQUENCY_BUCKETS`` hashed counts. What a
-bucket adds to a rare shingle's count is a fixed share of the corpus, so weights mean the same at any
-size: only shingles that stand in a noticeable share of all distinct texts weigh less. Copies count once;
-else what a much copied text shares with its near copies would weigh too little to link them.
-
-Equal texts are folded first, so a group of copies costs one comparison. In a band that several texts
-share, all are compared with the band's first text. Where more than one class is left, the texts are grouped
-anew by their rarest shingles: two similar sets always share one of those that hold the first
-``1 - MIN_SIMILARITY`` of their weight, while texts that only share a common passage do not meet. In these
-groups all are compared with the first ``LEADERS`` texts, then with the next ones, four times as many, and
-so on, until every group holds one class or has no pair left to compare. Only pairs that are linked already
-are left out, and no group is ever gathered.
+Document frequencies are kept in a table of ``FREQUENCY_BUCKETS`` hashed counts. What a bucket adds to a rare
+shingle's count is a fixed share of the corpus, so weights mean the same at any size: only shingles that stand in
+a noticeable share of all texts weigh less. A text and its copies, exact or near, count about once; else what a
+much copied text shares with its near copies would weigh too little to link them. For that, a text counts only if
+each of its ``FIRST_HASHES`` smallest shingle hashes, under as many hash functions, is new to the corpus. Near
+copies have most of these hashes in common.
+
+Equal texts are folded first, so a group of copies costs one comparison. In a band that several texts share, all
+are compared with the band's first text. The texts of bands where more than one class is left are then grouped anew
+by their rarest shingles. Two similar sets always share one of those that hold the first ``1 - MIN_SIMILARITY`` of
+their weight. What stands after the first shingle that two sets share bounds how similar they can be, so a text with
+many words of its own is not compared with the family that it was copied from, nor are texts that only share a common
+passage. In these groups all texts are compared with the ``LEADERS`` that have the least of their own, then with the
+next ones, four times as many, and so on, until no text can have a link to another class of its group. Texts of one
+class are never paired, and no group is ever gathered.
 
 Null and empty texts have no shingles and stay alone. Repeated rows belong to one document.
 """
@@ -29,7 +32,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candor.llm.components import components
@@ -40,8 +43,11 @@ MIN_SIMILARITY = 0.8
 BANDS = 14
 ROWS = 4
 FREQUENCY_BUCKETS = 1 << 17
+FIRST_HASHES = 4
 LEADERS = 16
 MOST_LEADERS = 256
+#: Room for rounding where weights are compared with bounds.
+SLACK = 1e-4
 
 # Quantiles of the two random variables of the sampling scheme, indexed by 16 random bits each.
 _U = (np.arange(1 << 16) + 0.5) / (1 << 16)
@@ -58,8 +64,26 @@ _LOG_GAMMA = np.log(_GAMMA)
 _UNIFORM = _U.astype(np.float32)
 
 
+def originals(rows: DataFrame) -> DataFrame:
+    """The ``doc_id`` of each text that is not a copy, exact or near, of one with a smaller ``doc_id``; see above."""
+    multipliers = mixed(np.arange(101, 101 + FIRST_HASHES, dtype=np.uint64)) | np.uint64(1)
+
+    def smallest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            for first, _, data, offsets in blocks(batch.column(1)):
+                h, at = shingles(hash_words(data, offsets))
+                text = np.flatnonzero(np.diff(at))
+                for m in multipliers if len(text) else ():
+                    least = np.minimum.reduceat(mixed(h * m), at[text])
+                    yield pa.RecordBatch.from_arrays([pa.array(least.view(np.int64)), pa.array(ids[first + text])], ["hash", "doc_id"])
+
+    first = rows.select("doc_id", "text").mapInArrow(smallest, "hash long, doc_id long").groupBy("hash").agg(F.min("doc_id").alias("doc_id"))
+    return first.groupBy("doc_id").agg(F.count("*").alias("n")).filter(F.col("n") == FIRST_HASHES).select("doc_id")
+
+
 def document_frequencies(texts: DataFrame) -> np.ndarray:
-    """Texts per shingle bucket. Each row of ``texts`` counts once, so equal texts must be folded before."""
+    """Texts per shingle bucket. Each row of ``texts`` counts once."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(FREQUENCY_BUCKETS, np.int64)
         for batch in batches:
@@ -76,7 +100,7 @@ def document_frequencies(texts: DataFrame) -> np.ndarray:
 
 
 def inverse_frequencies(frequencies: np.ndarray, documents: int) -> np.ndarray:
-    """Weight per bucket: 1 plus the logarithm of distinct texts per text with the shingle."""
+    """Weight per bucket: 1 plus the logarithm of counted texts per text with the shingle."""
     return (1 + np.log((documents + 1) / (np.minimum(frequencies, documents) + 1))).astype(np.float32)
 
 
@@ -136,39 +160,54 @@ def _band_keys(texts: DataFrame, idf: np.ndarray, min_similarity: float) -> Data
     return texts.select("node", "text").mapInArrow(sketch, "band long, node long")
 
 
-def rarest(text: np.ndarray, h: np.ndarray, weight: np.ndarray, idf: np.ndarray, min_similarity: float) -> tuple[np.ndarray, np.ndarray]:
+def rarest(text: np.ndarray, h: np.ndarray, weight: np.ndarray, frequencies: np.ndarray,
+           min_similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The shingles, rarest first, up to where the rest weighs less than ``min_similarity`` of the text's total.
 
-    All texts rank shingles alike. If two texts had none of these in common, all that they share would lie in
-    the rest of one of them, and be too little for the similarity.
+    Returns (text number, shingle, weight from this shingle on, total weight). All texts rank shingles alike. If two
+    texts had none of these in common, all that they share would lie in the rest of one of them, and be too little.
     """
-    order = np.lexsort((h, -idf[h & np.uint64(FREQUENCY_BUCKETS - 1)], text))
+    order = np.lexsort((h, frequencies[h & np.uint64(FREQUENCY_BUCKETS - 1)], text))
     text, h, weight = text[order], h[order], weight[order].astype(np.float64)
     _, starts, lengths = np.unique(text, return_index=True, return_counts=True)
     before = np.cumsum(weight) - weight
-    total = np.add.reduceat(weight, starts) if len(text) else weight
-    left = np.repeat(total + before[starts], lengths) - before
-    keep = left >= (min_similarity - 1e-4) * np.repeat(total, lengths)
-    return text[keep], h[keep]
+    total = np.repeat(np.add.reduceat(weight, starts) if len(text) else weight, lengths)
+    left = total + np.repeat(before[starts], lengths) - before
+    keep = left >= (min_similarity - SLACK) * total
+    return text[keep], h[keep], left[keep], total[keep]
 
 
 def _rare_keys(texts: DataFrame, idf: np.ndarray, min_similarity: float) -> DataFrame:
-    """``band`` (one of the text's rarest shingles) and ``node``."""
+    """``band`` (one of the text's rarest shingles among ``texts``), ``node``, and the weights ``rest`` and ``total``."""
+    frequencies = document_frequencies(texts)
+
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             nodes = batch.column(0).to_numpy()
             for first, _, data, offsets in blocks(batch.column(1)):
-                text, h = rarest(*weighted_sets(data, offsets, idf), idf, min_similarity)
-                yield pa.RecordBatch.from_arrays([pa.array(h.view(np.int64)), pa.array(nodes[first + text])], ["band", "node"])
+                text, h, rest, total = rarest(*weighted_sets(data, offsets, idf), frequencies, min_similarity)
+                yield pa.RecordBatch.from_arrays([pa.array(h.view(np.int64)), pa.array(nodes[first + text]), pa.array(rest), pa.array(total)],
+                                                 ["band", "node", "rest", "total"])
+
+    return texts.select("node", "text").mapInArrow(pick, "band long, node long, rest double, total double")
+
+
+def _several(rows: DataFrame) -> DataFrame:
+    """The bands whose rows have more than one ``label``, with the smallest ``total`` in each."""
+    return rows.groupBy("band").agg(F.min("label").alias("x"), F.max("label").alias("y"), F.min("total").alias("lightest")) \
+        .filter("x <> y").select("band", "lightest")
+
 
-    return texts.select("node", "text").mapInArrow(pick, "band long, node long")
+def _enough(rest: Column, total: Column, other: Column, min_similarity: float) -> Column:
+    """Whether two sets that share at most ``rest`` can be similar, given both totals."""
+    return rest >= (min_similarity - SLACK) / (1 + min_similarity) * (total + other)
 
 
-def _unsettled(bands: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of the bands that hold more than one class."""
-    classes = bands.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    several = classes.groupBy("band").agg(F.min("label").alias("x"), F.max("label").alias("y")).filter("x <> y").select("band")
-    return classes.join(several, "band").select("band", "node")
+def _still_open(keys: DataFrame, labels: DataFrame, min_similarity: float) -> DataFrame:
+    """The rows of ``keys`` that may have a link to another class of their band, with their own class as ``label``."""
+    rows = keys.join(labels, "node", "left").select(*keys.columns, F.coalesce("label", "node").alias("label"))
+    rows = rows.join(_several(rows), "band").filter(_enough(F.col("rest"), F.col("total"), F.col("lightest"), min_similarity)).drop("lightest")
+    return rows.join(_several(rows).select("band"), "band")
 
 
 def weighted_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
@@ -209,49 +248,46 @@ def duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, k
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text")).filter("doc_id is not null")
     digest = F.struct(F.xxhash64("text").alias("h"), F.hash("text").alias("g"), F.length("text").alias("n"))
     keyed = rows.select("doc_id", digest.alias("digest"), (F.btrim("text", F.lit(" \t\n\x0b\f\r")) == "").alias("blank"))
-    first = stored(keyed.filter("not blank").groupBy("digest").agg(F.min("doc_id").alias("node")), "distinct")
-    texts = rows.join(first.select(F.col("node").alias("doc_id"), F.col("digest").alias("own")), "doc_id")
-    texts = stored(texts.filter(digest == F.col("own")).select(F.col("doc_id").alias("node"), "text"), "texts")
-    idf = inverse_frequencies(document_frequencies(texts), first.count())
+    first = keyed.filter("not blank").groupBy("digest").agg(F.min("doc_id").alias("node"))
+    counts = originals(rows).select(F.col("doc_id").alias("node"), F.lit(True).alias("original"))
+    first = stored(first.join(counts, "node", "left"), "distinct")
+    # The digest is a column of its own, so that the join sorts by it without computing it at each comparison.
+    texts = rows.withColumn("digest", digest).withColumnRenamed("doc_id", "node").join(first, ["node", "digest"])
+    texts = stored(texts.select("node", "text", "original"), "texts")
+    idf = inverse_frequencies(document_frequencies(texts.filter("original")), first.filter("original").count())
 
     bands = stored(_band_keys(texts, idf, min_similarity), "bands")
-    shared = bands.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
-    open_bands = stored(bands.join(shared, "band").select("band", "node"), "bands")
-    links, labels, n_leaders, by_rarest = None, None, LEADERS, False
+    shared = bands.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("b")).filter("a < b").select("band", "a")
+    open_bands = stored(bands.join(shared, "band").select("band", "node", "a"), "bands")
+    if open_bands.isEmpty():
+        links, labels = None, None
+    else:
+        # Most bands are settled by comparing their texts with one of them.
+        links = stored(_linked(open_bands.filter("node > a").select("a", F.col("node").alias("b")).distinct(), texts, idf, min_similarity), "links")
+        labels = components(links)
+        # A text linked to its leader may still be the only link of one that is not, so all of a band's texts stay.
+        classes = open_bands.join(labels, "node", "left").select("band", "node", F.coalesce("label", "node").alias("label"), F.lit(0).alias("total"))
+        left = classes.join(_several(classes), "band").select("node").distinct()
+        unsettled = stored(texts.join(left, "node", "left_semi").select("node", "text"), "unsettled")
+        keys = _rare_keys(unsettled, idf, min_similarity)
+        open_bands = stored(_still_open(keys, labels, min_similarity), "rare")
+    n_leaders = LEADERS
     while not open_bands.isEmpty():
-        # The first round settles most bands with one text each to compare with, the others take several.
-        place = Window.partitionBy("band").orderBy("node")
-        leaders = (open_bands.groupBy("band").agg(F.min("node").alias("a")).withColumn("last", F.col("a")) if labels is None else
-                   open_bands.withColumn("place", F.row_number().over(place)).filter(F.col("place") <= n_leaders)
-                   .groupBy("band").agg(F.array_sort(F.collect_list("node")).alias("all"))
-                   .select("band", F.explode("all").alias("a"), F.array_max("all").alias("last")))
-        rest = open_bands.join(leaders, "band").filter("node > a").select("band", "a", F.col("node").alias("b"), "last")
-        if labels is not None:
-            known_a = labels.select(F.col("node").alias("a"), F.col("label").alias("label_a"))
-            known_b = labels.select(F.col("node").alias("b"), F.col("label").alias("label_b"))
-            rest = rest.join(known_a, "a", "left").join(known_b, "b", "left").withColumns(
-                {"label_a": F.coalesce("label_a", "a"), "label_b": F.coalesce("label_b", "b")})
-            pairs = rest.filter("label_a <> label_b")
-        else:
-            pairs = rest
-        found = stored(_linked(pairs.select("a", "b").distinct(), texts, idf, min_similarity), "links")
-        if labels is None:
-            links = found
+        order = F.struct((-F.col("rest") / F.col("total")).alias("own"), "node")
+        place = F.row_number().over(Window.partitionBy("band").orderBy("order"))
+        leaders = open_bands.withColumn("order", order).withColumn("place", place).filter(F.col("place") <= n_leaders).select(
+            "band", "order", *[F.col(c).alias(f"{c}_a") for c in ("node", "label", "rest", "total")])
+        possible = (F.col("label") != F.col("label_a")) & (order > F.col("order")) \
+            & _enough(F.least("rest", "rest_a"), F.col("total"), F.col("total_a"), min_similarity)
+        pairs = open_bands.join(leaders, "band").filter(possible).select(F.least("node", "node_a").alias("a"), F.greatest("node", "node_a").alias("b"))
+        found = stored(_linked(pairs.distinct(), texts, idf, min_similarity), "links")
+        last = leaders.groupBy("band").agg(F.max("order").alias("last"))
+        rest = open_bands.join(last, "band").filter(order > F.col("last")).drop("last", "label")
+        if not found.isEmpty():
+            links = links.union(found)
             labels = components(links)
-        else:
-            n_leaders = min(4 * n_leaders, MOST_LEADERS)
-            if not found.isEmpty():
-                links = links.union(found)
-                labels = components(links)
-        # A band stays open while the texts after its leaders are in more than one class.
-        left = _unsettled(rest.filter("b > last").select("band", F.col("b").alias("node")).distinct(), labels)
-        if by_rarest:
-            open_bands = stored(left, "bands")
-        else:
-            # A text linked to its leader may still be the only link of one that is not, so all of them stay.
-            by_rarest = True
-            keys = stored(_rare_keys(texts.join(left.select("node").distinct(), "node", "left_semi"), idf, min_similarity), "rare")
-            open_bands = stored(_unsettled(keys, labels), "bands")
+        open_bands = stored(_still_open(rest, labels, min_similarity), "rare")
+        n_leaders = min(4 * n_leaders, MOST_LEADERS)
 
     named = keyed.join(first, "digest", "left").withColumn("copy_of", F.when(F.col("blank"), F.col("doc_id")).otherwise(F.col("node")))
     out = named.select("doc_id", "copy_of").groupBy("doc_id").agg(F.min("copy_of").alias("copy_of"))

@@ -69,6 +69,7 @@ def write_shards(docs: DataFrame, n_shards: int, seed: int = 0, key: str = "doc_
 
     schema = StructType(docs.schema.fields).add("shard", "integer").add("slot", "long")
     folder = folder or f"{checkpoint_root(spark)}/shards/{uuid.uuid4().hex}"
-    whole = hashed.groupBy(bucket_column).applyInArrow(shuffled, schema)
+    # One task per bucket, whatever the session's number of shuffle partitions.
+    whole = hashed.repartition(buckets, bucket_column).groupBy(bucket_column).applyInArrow(shuffled, schema)
     whole.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
     return spark.read.schema(schema).parquet(folder)
