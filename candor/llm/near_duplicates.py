@@ -20,7 +20,7 @@ by their rarest shingles. Two similar sets always share one of those that hold t
 their weight. What stands after the first shingle that two sets share bounds how similar they can be, so a text with
 many words of its own is not compared with the family that it was copied from, nor are texts that only share a common
 passage. In these groups all texts are compared with the ``LEADERS`` that have the least of their own, then with the
-next ones, four times as many, and so on, until no text can have a link to another class of its group. Texts of one
+next ones, sixteen times as many, and so on, until no text can have a link to another class of its group. Texts of one
 class are never paired, and no group is ever gathered.
 
 Null and empty texts have no shingles and stay alone. Repeated rows belong to one document.
@@ -44,8 +44,8 @@ BANDS = 14
 ROWS = 4
 FREQUENCY_BUCKETS = 1 << 17
 FIRST_HASHES = 4
-LEADERS = 16
-MOST_LEADERS = 256
+LEADERS = 64
+MOST_LEADERS = 4096
 #: Room for rounding where weights are compared with bounds.
 SLACK = 1e-4
 
@@ -234,6 +234,11 @@ def _linked(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, min_similarity:
                 similar = [weighted_jaccard(sides[0][i], sides[1][i]) >= min_similarity for i in range(batch.num_rows)]
                 yield batch.select([0, 1]).filter(pa.array(similar, pa.bool_()))
 
+    # Only the texts of the pairs are dealt out to meet each other. The pairs are written first, so that their size is
+    # known and Spark can send few of them to all texts instead of moving the texts.
+    pairs = stored(pairs.distinct(), "pairs")
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    texts = stored(texts.select("node", "text").join(nodes, "node", "left_semi"), "compared")
     first = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
     second = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
     joined = pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b")
@@ -263,7 +268,7 @@ def duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, k
         links, labels = None, None
     else:
         # Most bands are settled by comparing their texts with one of them.
-        links = stored(_linked(open_bands.filter("node > a").select("a", F.col("node").alias("b")).distinct(), texts, idf, min_similarity), "links")
+        links = stored(_linked(open_bands.filter("node > a").select("a", F.col("node").alias("b")), texts, idf, min_similarity), "links")
         labels = components(links)
         # A text linked to its leader may still be the only link of one that is not, so all of a band's texts stay.
         classes = open_bands.join(labels, "node", "left").select("band", "node", F.coalesce("label", "node").alias("label"), F.lit(0).alias("total"))
@@ -280,14 +285,14 @@ def duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, k
         possible = (F.col("label") != F.col("label_a")) & (order > F.col("order")) \
             & _enough(F.least("rest", "rest_a"), F.col("total"), F.col("total_a"), min_similarity)
         pairs = open_bands.join(leaders, "band").filter(possible).select(F.least("node", "node_a").alias("a"), F.greatest("node", "node_a").alias("b"))
-        found = stored(_linked(pairs.distinct(), texts, idf, min_similarity), "links")
+        found = stored(_linked(pairs, unsettled, idf, min_similarity), "links")
         last = leaders.groupBy("band").agg(F.max("order").alias("last"))
         rest = open_bands.join(last, "band").filter(order > F.col("last")).drop("last", "label")
         if not found.isEmpty():
             links = links.union(found)
             labels = components(links)
         open_bands = stored(_still_open(rest, labels, min_similarity), "rare")
-        n_leaders = min(4 * n_leaders, MOST_LEADERS)
+        n_leaders = min(16 * n_leaders, MOST_LEADERS)
 
     named = keyed.join(first, "digest", "left").withColumn("copy_of", F.when(F.col("blank"), F.col("doc_id")).otherwise(F.col("node")))
     out = named.select("doc_id", "copy_of").groupBy("doc_id").agg(F.min("copy_of").alias("copy_of"))
