@@ -35,29 +35,29 @@ def ledger_compaction(ledger: DataFrame) -> DataFrame:
     return compact(decoded(ledger))
 
 
-def merge_compacted(compacted: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Upsert decoded rows (job_id, recommend_at, candidate_id) into a compacted ledger.
-
-    A new pair is inserted; an existing pair moves its last date, adds its rows and adds a date
-    when the date is new. Only keys present in ``new_rows`` are re-aggregated.
-    """
-    batch = new_rows.groupBy("job_id", "candidate_id").agg(
-        F.min("recommend_at").alias("b_first"), F.max("recommend_at").alias("b_last"),
-        F.count("*").alias("b_rows"), F.collect_set("recommend_at").alias("b_dates"))
-    joined = compacted.join(batch, ["job_id", "candidate_id"], "full")
-    # A batch date counts as new unless it equals the stored first or last date; dates strictly
-    # between them are not stored, so a merged batch is expected to carry only dates at or after
-    # the last one, as runs do. The count is taken before the dates are replaced.
-    known_date = lambda d: F.coalesce((d == F.col("first_recommended_at")) | (d == F.col("last_recommended_at")),
-                                      F.lit(False))
-    joined = joined.withColumn(
-        "b_new_dates", F.size(F.filter(F.coalesce("b_dates", F.array().cast("array<date>")), lambda d: ~known_date(d))))
-    return joined.select(
-        "job_id", "candidate_id",
-        F.least("first_recommended_at", "b_first").alias("first_recommended_at"),
-        F.greatest("last_recommended_at", "b_last").alias("last_recommended_at"),
-        (F.coalesce("n_rows", F.lit(0)) + F.coalesce("b_rows", F.lit(0))).cast("bigint").alias("n_rows"),
-        (F.coalesce("n_dates", F.lit(0)) + F.col("b_new_dates")).cast("bigint").alias("n_dates"))
+# A pair with the dates it was sent on, which lets any batches of rows be folded together in any order.
+PAIR_SCHEMA = "job_id string, candidate_id string, first_at date, last_at date, n_rows bigint, dates array<date>"
+
+
+def pairs_of(rows: DataFrame) -> DataFrame:
+    """Decoded ledger rows (job_id, recommend_at, candidate_id) as pairs with their dates."""
+    return rows.groupBy("job_id", "candidate_id").agg(
+        F.min("recommend_at").alias("first_at"), F.max("recommend_at").alias("last_at"),
+        F.count("*").cast("bigint").alias("n_rows"), F.array_sort(F.collect_set("recommend_at")).alias("dates"))
+
+
+def fold_pairs(pairs: DataFrame) -> DataFrame:
+    """One row per pair from the pairs of several batches."""
+    return pairs.groupBy("job_id", "candidate_id").agg(
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"),
+        F.sum("n_rows").cast("bigint").alias("n_rows"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("dates")))).alias("dates"))
+
+
+def compacted(pairs: DataFrame) -> DataFrame:
+    """Folded pairs in the columns of ``compact``."""
+    return pairs.select("job_id", "candidate_id", F.col("first_at").alias("first_recommended_at"), F.col("last_at").alias("last_recommended_at"),
+                        "n_rows", F.size("dates").cast("bigint").alias("n_dates"))
 
 
 def repeat_recommendations(compacted: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from candor.functions.arrays import ids_from_json_text, ids_joined, ids_to_json_text
 from candor.functions.payloads import message_json, request_json
-from candor.operators import audits, exclusions as ex, ledger as led, schedule, selection as sel
+from candor.operators import audits, exclusions as ex, ledger as led, replies, schedule, selection as sel, spreading
 from candor.plans.inputs import RunInputs
 from candor.sources import responses, sheets
 
@@ -217,6 +217,11 @@ def recommendations(spark: SparkSession, root: str) -> DataFrame:
     return recommendations_for(RunInputs(spark, root))
 
 
+def spread_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Recommendations for all postings at once, with no person sent for more than three postings."""
+    return spreading.spread(eligible(RunInputs(spark, root)))
+
+
 def topk_scores(spark: SparkSession, root: str) -> DataFrame:
     """The 100 highest-scored candidates of every scored posting, no filters."""
     return sel.topk_scores(RunInputs(spark, root).scores)
@@ -294,3 +299,8 @@ def response_status(spark: SparkSession, root: str) -> DataFrame:
 def response_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Candidate IDs of each usable reply in reply order."""
     return responses.response_candidates(RunInputs(spark, root).replies).drop("doc_id")
+
+
+def failed_reply_stretches(spark: SparkSession, root: str) -> DataFrame:
+    """From when to when the recommender kept failing for a posting."""
+    return replies.failed_stretches(RunInputs(spark, root).replies)

@@ -10,13 +10,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candor.operators import approx, ledger as led, selection as sel
+from candor.operators.exclusions import ledger_decode
+from candor.operators.routing import routing_as_of
 from candor.plans import batch, run
+from candor.plans.exclusion_table import ExclusionTable, split_at
 from candor.plans.inputs import RunInputs
+from candor.plans.ledger_table import LedgerTable
 from candor.plans.store import AttemptStore, input_fingerprint
 from candor.session import work_dir
 from candor.sources import sheets
 from candor.sources.tables import table_path
 
+# The exclusion table's first refresh holds what stood before this moment.
+REFRESH_FROM = "2024-07-01 00:00:00"
+
 
 def application_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Write the applications table without re-landed copies, with orphan flags, and read it back.
@@ -91,22 +98,37 @@ def recommended_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ledger_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert 'run-1''s outbox pairs into the compacted ledger; merging a run again is a no-op.
+    """Merge 'run-1''s outbox pairs into the compacted ledger table; merging a run again is a no-op.
 
-    Each merged version is keyed by the runs it holds, so a repeated merge of a run finds its
-    version already written and returns it unchanged.
+    The table starts from the ledger's rows and is kept per snapshot of the ledger's files.
     """
-    run_id = "run-1"
-    store = _compacted_store(spark, root)
+    params = run.RunParams()
     snapshot = input_fingerprint(spark, table_path(root, "candidate_recs"))
-    base = ledger_compaction(spark, root)
-    outbox = run.execute_run(run.workspace(spark, root, "score_run"), run.RunParams(run_id=run_id))
+    table = LedgerTable(spark, f"{work_dir(spark, 'ledger_table', root)}/{snapshot}")
+    table.merge("ledger", led.decoded(RunInputs(spark, root).ledger))
+    outbox = run.execute_run(run.workspace(spark, root, "score_run"), params)
+    table.merge(params.run_id, outbox.select(F.col("job_global_id").alias("job_id"), "recommend_at", "candidate_id"))
+    return table.read()
+
 
-    def merged() -> DataFrame:
-        rows = outbox.select(F.col("job_global_id").alias("job_id"), "recommend_at", "candidate_id")
-        return led.merge_compacted(base, rows).select(*led.COMPACT_COLUMNS)
+def exclusion_refresh(spark: SparkSession, root: str, moment: str = REFRESH_FROM) -> DataFrame:
+    """The exclusion table after what arrived from ``moment`` on was added to what stood before it.
 
-    return store.ensure(f"{snapshot}+{run_id}", merged)
+    ``is_new`` tells the pairs that the table lacked before the last refresh.
+    """
+    inputs = RunInputs(spark, root)
+    before, after = split_at(inputs, moment)
+    files = input_fingerprint(spark, *[table_path(root, t) for t in ("sheet_docs", "jobs", "users", "job_applications", "candidate_recs", "staff_emails")])
+    table = ExclusionTable(spark, f"{work_dir(spark, 'exclusion_table', root, moment)}/{files}")
+    table.refresh("1", before.without_rows(), before)
+    table.refresh("2", before, after)
+    return table.read().select("job_global_id", "candidate_id", (F.col("since") == "2").alias("is_new"))
+
+
+def ledger_routing(spark: SparkSession, root: str) -> DataFrame:
+    """Each ledger row with the sheet in force when it was sent, and in whose name it went out."""
+    inputs = RunInputs(spark, root)
+    return routing_as_of(ledger_decode(inputs.ledger), inputs.config_rows)
 
 
 def successive_runs(spark: SparkSession, root: str) -> DataFrame:

@@ -244,18 +244,39 @@ def run_history(spark: SparkSession, root: str) -> DataFrame:
     return ws.history()
 
 
-def latest_sheet_run(spark: SparkSession, root: str) -> DataFrame:
-    """The daily run 'daily-1': serve only the newest valid sheet, dated and timed by when it was fetched."""
-    ws = workspace(spark, root, "daily_run")
+def _newest_sheets(docs: DataFrame, n: int) -> list:
+    """The ``n`` valid sheets fetched last, the newest first, as rows of ``fetched_at`` and ``doc_id``."""
+    valid = sheets.parse_documents(docs).filter("reason is null and doc_id is not null and fetched_at is not null")
+    return valid.select("fetched_at", "doc_id").orderBy(F.desc("fetched_at"), F.desc("doc_id")).limit(n).collect()
+
+
+def serve_sheet(ws: RunWorkspace, docs: DataFrame, sheet, run_id: str) -> DataFrame:
+    """Run ``run_id`` for one sheet (a row of ``fetched_at`` and ``doc_id``), dated and timed by when it was fetched.
+
+    Without a sheet nothing is served, and the run's outbox is empty.
+    """
+    if sheet is None:
+        return execute_run(ws, RunParams(run_id=run_id), docs=docs.filter("false"))
+    fetched = sheet["fetched_at"]
+    own = docs.filter((F.col("doc_id") == sheet["doc_id"]) & (F.col("fetched_at") == F.to_timestamp_ntz(F.lit(str(fetched)))))
+    return execute_run(ws, RunParams(run_id=run_id, run_date=str(fetched.date()), start=str(fetched)), docs=own)
+
+
+def latest_sheet_run(spark: SparkSession, root: str, run_id: str = "daily-1") -> DataFrame:
+    """The daily run: serve only the newest valid sheet. Give each day's run its own ``run_id``."""
     docs = read_table(spark, root, "sheet_docs")
-    newest = (sheets.parse_documents(docs).filter("reason is null and doc_id is not null and fetched_at is not null")
-              .agg(F.max(F.struct("fetched_at", "doc_id")).alias("d")).first())["d"]
-    if newest is None:
-        return execute_run(ws, RunParams(run_id="daily-1"), docs=docs.filter("false"))
-    fetched = newest["fetched_at"]
-    sheet = docs.filter((F.col("doc_id") == newest["doc_id"]) & (F.col("fetched_at") == F.to_timestamp_ntz(F.lit(str(fetched)))))
-    params = RunParams(run_id="daily-1", run_date=str(fetched.date()), start=str(fetched))
-    return execute_run(ws, params, docs=sheet)
+    return serve_sheet(workspace(spark, root, "daily_run"), docs, next(iter(_newest_sheets(docs, 1)), None), run_id)
+
+
+def next_day_run(spark: SparkSession, root: str) -> DataFrame:
+    """Two daily runs: 'daily-1' before the newest sheet has landed, and 'daily-2', which serves it, a day later."""
+    ws, docs = workspace(spark, root, "two_days"), read_table(spark, root, "sheet_docs")
+    days = _newest_sheets(docs, 2)[::-1] or [None]
+    sent = [serve_sheet(ws, docs, sheet, f"daily-{day}") for day, sheet in enumerate(days, 1)]
+    both = sent[0] if len(sent) == 1 else sent[0].unionByName(sent[1])
+    routing = F.from_json("payload", "sent_by string, name string, cc string")
+    return both.select("run_id", "recommend_at", "job_global_id", "candidate_id", "rec_rank", "send_at", routing.alias("routing")) \
+        .select("*", "routing.*").drop("routing")
 
 
 def run_restart(spark: SparkSession, root: str) -> DataFrame:

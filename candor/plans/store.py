@@ -54,10 +54,10 @@ class AttemptStore:
         keys = [n[len("key="):] for n in names if n.startswith("key=")]
         return [k for k in keys if self.committed(k) is not None]
 
-    def write(self, df: DataFrame, key: str) -> str:
+    def write(self, df: DataFrame, key: str, partition_by: str | None = None) -> str:
         """Write ``df`` as a new attempt of ``key`` and return its path once complete."""
         path = f"{self._key_dir(key)}/attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        df.write.parquet(path)
+        (df.write.partitionBy(partition_by) if partition_by else df.write).parquet(path)
         return path
 
     def read(self, key: str) -> DataFrame | None:

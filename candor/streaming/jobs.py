@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candor.operators.exclusions import applicant_pairs, posting_map
-from candor.operators.ledger import decoded
+from candor.operators.ledger import PAIR_SCHEMA, compacted, decoded, fold_pairs, pairs_of
 from candor.plans.inputs import RunInputs
 from candor.plans.recommender import recommender_run_for
 from candor.session import work_dir
@@ -26,31 +26,12 @@ def _partials(spark: SparkSession, root: str, purpose: str, schema: str, fold, f
 
 # Ledger -----------------------------------------------------------------------------------------
 
-PAIR_PARTIAL = ("job_id string, candidate_id string, first_at date, last_at date, n_rows bigint, "
-                "dates array<date>")
-
-
-def _pair_partial(batch: DataFrame) -> DataFrame:
-    return decoded(batch).groupBy("job_id", "candidate_id").agg(
-        F.min("recommend_at").alias("first_at"), F.max("recommend_at").alias("last_at"),
-        F.count("*").cast("bigint").alias("n_rows"), F.array_sort(F.collect_set("recommend_at")).alias("dates"))
-
-
-def fold_pairs(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("job_id", "candidate_id").agg(
-        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"),
-        F.sum("n_rows").cast("bigint").alias("n_rows"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("dates")))).alias("dates"))
-
-
 def compacted_pairs(spark: SparkSession, root: str, files_per_trigger: int | None = None,
                     fold_every: int = 8) -> DataFrame:
     """Stream the ledger into per-batch pair partials and fold them into the compacted ledger."""
-    table = _partials(spark, root, "ledger_stream_pairs", PAIR_PARTIAL, fold_pairs, fold_every)
-    run_to_end(table_stream(spark, root, "candidate_recs", files_per_trigger), table, _pair_partial)
-    return table.current().select(
-        "job_id", "candidate_id", F.col("first_at").alias("first_recommended_at"),
-        F.col("last_at").alias("last_recommended_at"), "n_rows", F.size("dates").cast("bigint").alias("n_dates"))
+    table = _partials(spark, root, "ledger_stream_pairs", PAIR_SCHEMA, fold_pairs, fold_every)
+    run_to_end(table_stream(spark, root, "candidate_recs", files_per_trigger), table, lambda rows: pairs_of(decoded(rows)))
+    return compacted(table.current())
 
 
 def ledger_stream_compaction(spark: SparkSession, root: str) -> DataFrame:

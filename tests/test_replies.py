@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
+import random
 
-from builders import HEADER, T0, rows, sheet, write_tables
+from builders import HEADER, SCHEMAS, T0, rows, sheet, write_tables
 
+from candor.operators.replies import failed_stretches
 from candor.plans import batch, recommender
 
 # Reply bodies below are made up for the tests, including the deliberately broken ones.
@@ -130,3 +133,55 @@ def test_call_run_answers_from_earlier_replies(spark, scratch):
     replies = [("j1", 200, _reply("u3", "u2")), ("j1", 500, ""), ("j1", 200, _reply("u1", "u3")), ("j2", 502, "Bad Gateway"), ("j3", 200, "{}")]
     out = rows(recommender.recommender_call_run(spark, _case(spark, scratch, replies)), "job_global_id", "status", "candidate_ids")
     assert out == [("j1", "ok", ["u3", "u1"]), ("j2", "failed", []), ("j3", "ok", []), ("zz", "unknown_job", [])]
+
+
+def test_a_restarted_call_run_asks_only_for_what_is_not_answered(spark, scratch):
+    from candor.plans import run
+    root = _case(spark, scratch, [])
+    calls, reply = spark.sparkContext.accumulator(0), _reply("u1", "u2")
+
+    def answers(row):
+        calls.add(1)
+        if row["job_global_id"] == "j2":
+            raise TimeoutError("no answer")
+        return reply
+
+    whole, stopped = (run.RunWorkspace(spark, root, f"{scratch}/{name}") for name in ("whole", "stopped"))
+    expected = run.execute_run(whole, run.RunParams(), route=recommender.CallRoute(whole, answers))
+    n_postings = calls.value
+    for stop_after in (1, 2, None, None):
+        try:
+            run.execute_run(stopped, run.RunParams(), route=recommender.CallRoute(stopped, answers, stop_after=stop_after))
+        except run.RunInterrupted:
+            assert 0 < calls.value - n_postings < n_postings
+    assert n_postings == 3 and calls.value == 2 * n_postings
+    columns = ["job_global_id", "candidate_id", "rec_rank", "send_at"]
+    assert rows(stopped.outbox.read("run-1"), *columns) == rows(expected, *columns)
+    assert stopped.ledger().count() == whole.ledger().count()
+
+
+def test_restart_report_tells_the_calls_of_each_start(spark, scratch):
+    root = _case(spark, scratch, [("j1", 200, _reply("u3", "u2")), ("j2", 502, "Bad Gateway"), ("j3", 200, "{}")])
+    for _ in range(2):
+        out = rows(recommender.recommender_call_restart(spark, root), "job_global_id", "status", "candidate_ids", "answered_before", "n_calls")
+        assert [r[:3] for r in out] == [("j1", "ok", ["u3"]), ("j2", "failed", []), ("j3", "ok", [])]
+        assert {r[3] for r in out} == {True, False} and all(r[4] == (0 if r[3] else 1) for r in out)
+
+
+def test_failed_stretches_equal_a_plain_loop(spark):
+    rng = random.Random(4)
+    seconds = [rng.randrange(60) for _ in range(200)]
+    replies = [(i, 1, f"j{rng.randrange(6)}", rng.choice([200, 500, 500]), T0 + dt.timedelta(seconds=s), "{}") for i, s in enumerate(seconds)]
+    expected, last = [], {}
+    for i, _, job, status, at, _ in sorted(replies, key=lambda r: (r[4], r[0])):
+        if status == 200:
+            if last.get(job):
+                last[job][5] = at
+            last[job] = None
+        elif last.get(job):
+            last[job][3:5] = [at, last[job][4] + 1]
+        else:
+            last[job] = [i, job, at, at, 1, None]
+            expected.append(last[job])
+    found = failed_stretches(spark.createDataFrame(replies, SCHEMAS["rec_responses"]))
+    assert rows(found, *found.columns) == sorted(map(tuple, expected))

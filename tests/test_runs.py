@@ -133,3 +133,18 @@ def test_daily_run_serves_only_the_newest_valid_sheet(spark, scratch):
 
 def test_daily_run_without_a_valid_sheet_sends_nothing(spark, scratch):
     assert run.latest_sheet_run(spark, write_tables(spark, scratch, sheet_docs=[(1, T0, "{}")])).isEmpty()
+
+
+def test_the_next_day_serves_the_new_sheet_and_repeats_nobody(spark, scratch):
+    day = dt.timedelta(days=1)
+    docs = [(1, T0, sheet([HEADER, ["j9", "old"]])), (2, T0 + day, sheet([HEADER, ["j1", "ann"]])), (3, T0 + 2 * day, sheet([HEADER, ["j1", "bob"], ["j2", "bob"]])),
+            (4, T0 + 3 * day, "{}")]
+    users = [(i, f"u{i:03}", "", T0) for i in range(150)]
+    scores = [("j1", f"u{i:03}", i, "v1.2") for i in range(150)] + [("j2", "u001", 1, "v1.2")]
+    root = write_tables(spark, scratch, sheet_docs=docs, jobs=[(1, "j1", "t", T0), (2, "j2", "t", T0)], users=users, match_scores=scores)
+    out = run.next_day_run(spark, root).collect()
+    assert {(r.run_id, r.recommend_at, r.job_global_id, r.sent_by) for r in out} == {
+        ("daily-1", (T0 + day).date(), "j1", "ann"), ("daily-2", (T0 + 2 * day).date(), "j1", "bob"), ("daily-2", (T0 + 2 * day).date(), "j2", "bob")}
+    assert len(out) == len({(r.job_global_id, r.candidate_id) for r in out}) == 151
+    assert sorted(r.send_at for r in out if r.run_id == "daily-2")[0] == T0 + 2 * day
+    assert sorted(map(tuple, run.next_day_run(spark, root).collect())) == sorted(map(tuple, out))

@@ -53,7 +53,7 @@ def test_ledger_stream_in_many_batches_with_snapshots(spark, scratch, data_dir):
     expected = rows(maintenance.ledger_compaction(spark, root), *cols)
     got = streams.compacted_pairs(spark, root, files_per_trigger=1, fold_every=3)
     assert rows(got, *cols) == expected
-    state = PartialTable(spark, work_dir(spark, "ledger_stream_pairs", root), streams.PAIR_PARTIAL, streams.fold_pairs)
+    state = PartialTable(spark, work_dir(spark, "ledger_stream_pairs", root), streams.PAIR_SCHEMA, streams.fold_pairs)
     assert state.snapshots.keys() == ["000000000002", "000000000005"]
     assert len(state.partials.keys()) == 7
 
