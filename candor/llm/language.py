@@ -5,7 +5,8 @@ dictionary; the one that makes it smallest names the language. When the runner-u
 the prediction is marked as rejected.
 
 The dictionaries are made from a bounded sample: about ``SAMPLE_DOCS`` labelled documents per language,
-drawn by hash, of which ``DICTIONARY_BYTES`` per language are kept. A text is compressed in pieces of
+drawn by hash, each with its first ``DICTIONARY_BYTES`` / 16 characters, of which ``DICTIONARY_BYTES`` per
+language are kept. Of languages that compress a text equally well, the first by name is chosen. A text is compressed in pieces of
 ``PIECE_BYTES``, so that every part of a long text is compared with the dictionary and not only with
 what came before it, and in lower case. A null text, or one without a letter, gets ``UNKNOWN`` and score 0.
 """
@@ -13,7 +14,6 @@ what came before it, and in lower case. A null text, or one without a letter, ge
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -27,7 +27,6 @@ DICTIONARY_BYTES = 96 * 1024
 PIECE_BYTES = 8 * 1024
 LEVEL = 9
 MIN_MARGIN = 0.01
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def learn_dictionaries(labelled: DataFrame, seed: int = 11, text: str = "text", lang: str = "lang") -> dict[str, bytes]:
@@ -58,7 +57,7 @@ def compressed_sizes(text: str, compressors: dict[str, zstandard.ZstdCompressor]
 
 
 def _judge(text: str | None, compressors: dict[str, zstandard.ZstdCompressor]) -> tuple[str, float, bool]:
-    if not compressors or text is None or not LETTER.search(text):
+    if not compressors or text is None or not any(map(str.isalpha, text)):
         return UNKNOWN, 0.0, True
     sizes = sorted((size, name) for name, size in compressed_sizes(text, compressors).items())
     least, best = sizes[0]

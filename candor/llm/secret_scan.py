@@ -38,11 +38,12 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 # Where people write credentials: a name with a separator or "is", "Bearer", or the user part of an address. Further
 # words may be joined to the name by _, - or . on both sides, as in DB_PASS or secret_access_key. The search goes on
-# at the next name in such a chain, so each part is read once.
+# at the next name in such a chain, so each part is read once. A value after a name ends at white space, a quote or a
+# tag; one in an address also at the @ before the host.
 NAME = r"(?ai:passwords?|passwd|pwd|pass|passphrase|passcode|secret|token|api[_ -]?key|credentials?|bearer|private[_-]?key)(?![^\W_])"
 CONTEXT = re.compile(
     rf"""(?:(?<![^\W_]){NAME}(?:[_.-]++(?!{NAME})[^\W_]++)*+["']?\x20*(?:[:=]|=>|\x20is\x20)\x20*["']?(?:(?ai:bearer)\x20+)?"""
-    r"""|(?<![^\W_])(?ai:bearer)\x20+["']?|://[^\s:/@]{1,64}:)([^\s"'<>@]{6,})""")
+    r"""|(?<![^\W_])(?ai:bearer)\x20+["']?)((?:[^\s"'<]|<(?!/?[A-Za-z][A-Za-z0-9]*(?:\s[^<>]*)?/?>)){6,})|://[^\s:/@]{1,64}:([^\s"'<>@]{6,})""")
 # Every match of ASSIGN or CONTEXT holds one of these. One fast pass tells which texts need the slower patterns.
 HINT = r"(?i)pass|pwd|secret|token|api|credential|bearer|private|://"
 
@@ -142,20 +143,28 @@ def log10_guesses(value: str, words: Mapping[str, float] = WORD_COST) -> float:
     return best[n]
 
 
+def _uncovered(start: int, end: int, covered: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The parts from ``start`` to ``end`` that no sorted span covers."""
+    parts = []
+    for a, b in covered:
+        if a < end and start < b:
+            parts += [(start, a)] if start < a else []
+            start = b
+    return [*parts, (start, end)] if start < end else parts
+
+
 def _spans(text: str, words: Mapping[str, float], named: bool, min_guesses: float = MIN_LOG10_GUESSES) -> list[tuple[int, int, int]]:
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8] if named else []
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    covered = [(a, b) for a, _, b in found]
+    covered = sorted((a, b) for a, _, b in found)
     for m in CONTEXT.finditer(text) if named else ():
-        start, end = m.span(1)
+        start, end = m.span(m.lastindex)
         while end > start and text[end - 1] in ".,;:!?)":
             end -= 1
-        value = text[start:end]
-        if any(a < end and start < b for a, b in covered):
-            continue
-        if log10_guesses(value, words) >= min_guesses:
-            found.append((start, 3, end))
+        rest = _uncovered(start, end, covered)
+        if rest and log10_guesses(text[start:end], words) >= min_guesses:
+            found += [(a, 3, b) for a, b in rest]
     return sorted(found)
 
 

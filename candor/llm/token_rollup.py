@@ -3,7 +3,7 @@
 Totals per source, language and tokenizer version are sums, so a batch of changes only has to add its
 deltas: a new document adds its tokens, a deleted one takes them back, and a revised one does both. Each
 batch is stored once under its ID; committing it again changes nothing, and a batch that was stopped
-half-way leaves nothing that a reader counts.
+half-way leaves nothing that a reader counts, until it or the next batch completes it.
 """
 
 from __future__ import annotations
@@ -61,6 +61,9 @@ class TokenRollup:
         Of rows with the same ``doc_id`` in a batch, the one with the most tokens counts, then the first
         by source and language. Rows without a ``doc_id`` are left out, and so are deletes of unknown keys.
         """
+        # A batch that was stopped after its entries counts from now on, since this one builds on them.
+        for earlier in self.entries.keys():
+            self._add_deltas(earlier)
         if self.deltas.committed(batch_id):
             return
         if not self.entries.committed(batch_id):
@@ -77,6 +80,11 @@ class TokenRollup:
                        .agg(F.sum("tokens").alias("tokens"), F.sum("docs").alias("docs")).filter("docs <> 0"))
                 new = new.union(old.select("doc_id", *GROUP, -F.col("tokens"), -F.col("docs")))
             self.entries.write(new, batch_id)
+        self._add_deltas(batch_id)
+
+    def _add_deltas(self, batch_id: str) -> None:
+        if self.deltas.committed(batch_id):
+            return
         entries = self.spark.read.parquet(self.entries.committed(batch_id))
         self.deltas.write(entries.groupBy(*GROUP).agg(F.sum("docs").alias("docs"), F.sum("tokens").alias("tokens")), batch_id)
 
