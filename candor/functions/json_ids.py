@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 # JSON's insignificant white space: space, tab, line feed and carriage return.
 _JSON_SPACE = r"^[ \t\n\r]+|[ \t\n\r]+$"
+# A quoted string without escapes or control characters needs no parser: its value is what stands between the quotes.
+_PLAIN_STRING = r'^"[^"\\\x00-\x1F]*"\z'
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
@@ -50,7 +52,8 @@ def decode_json_id(text: Column | str) -> Column:
     text = _col(text)
     v = parse_json_text(text)
     t = variant_type(v)
-    return (F.when(t == "STRING", F.variant_get(v, "$", "string"))
+    return (F.when(text.rlike(_PLAIN_STRING), F.substring(text, F.lit(2), F.length(text) - 2))
+            .when(t == "STRING", F.variant_get(v, "$", "string"))
             .when(is_number_type(t), F.regexp_replace(text, _JSON_SPACE, "")))
 
 
@@ -58,8 +61,8 @@ def is_json_nonempty_string(text: Column | str) -> Column:
     """True when the text is JSON holding a non-empty string."""
     text = _col(text)
     v = parse_json_text(text)
-    return F.coalesce((variant_type(v) == "STRING") & (F.length(F.variant_get(v, "$", "string")) > 0),
-                      F.lit(False))
+    parsed = (variant_type(v) == "STRING") & (F.length(F.variant_get(v, "$", "string")) > 0)
+    return F.when(text.rlike(_PLAIN_STRING), F.length(text) > 2).otherwise(F.coalesce(parsed, F.lit(False)))
 
 
 def encode_json_id(value: Column | str) -> Column:
