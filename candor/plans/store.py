@@ -45,14 +45,21 @@ class AttemptStore:
                 return path
         return None
 
-    def keys(self) -> list[str]:
-        """Keys that have a complete attempt."""
+    def _named(self) -> list[str]:
+        """Keys that have any attempt, complete or not."""
         hpath, fs = hadoop_fs(self.spark, self.base)
         if not fs.exists(hpath):
             return []
         names = sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
-        keys = [n[len("key="):] for n in names if n.startswith("key=")]
-        return [k for k in keys if self.committed(k) is not None]
+        return [n[len("key="):] for n in names if n.startswith("key=")]
+
+    def keys(self, after: str = "") -> list[str]:
+        """Keys later than ``after`` that have a complete attempt."""
+        return [k for k in self._named() if k > after and self.committed(k) is not None]
+
+    def latest(self, upto: str | None = None) -> str | None:
+        """The last key, not later than ``upto``, that has a complete attempt."""
+        return next((k for k in reversed(self._named()) if (upto is None or k <= upto) and self.committed(k) is not None), None)
 
     def write(self, df: DataFrame, key: str, partition_by: str | None = None) -> str:
         """Write ``df`` as a new attempt of ``key`` and return its path once complete."""

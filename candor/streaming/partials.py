@@ -44,11 +44,10 @@ class PartialTable:
 
     def _rows(self, upto: int | None = None) -> DataFrame:
         """The latest snapshot at or before ``upto`` and the partials after it, unfolded."""
-        snaps = [int(k) for k in self.snapshots.keys() if upto is None or int(k) <= upto]
-        base = max(snaps) if snaps else -1
-        frames = [self.snapshots.read(f"{base:012d}")] if snaps else []
-        frames += [self.partials.read(k) for k in self.partials.keys()
-                   if base < int(k) and (upto is None or int(k) <= upto)]
+        last = None if upto is None else f"{upto:012d}"
+        base = self.snapshots.latest(last)
+        frames = [self.snapshots.read(base)] if base else []
+        frames += [self.partials.read(k) for k in self.partials.keys(after=base or "") if last is None or k <= last]
         out = self.spark.createDataFrame([], self.schema)
         for frame in frames:
             out = out.unionByName(frame)
