@@ -34,6 +34,7 @@ from candor.session import checkpoint_root
 
 END = np.uint64(0x1F83D9ABFB41BD6B)
 SHARD_KEYS = 1 << 21
+MOST_WORDS = 1 << 32  # a pair's 64-bit key holds two word numbers
 COUNTED = "shard int, keys binary, counts binary"
 
 
@@ -211,6 +212,8 @@ def train(texts: DataFrame, text: str = "text") -> LanguageModel:
     sizes = np.zeros(len(bounds), np.int64)
     sizes[made["shard"].to_numpy()] = made["size"].to_numpy()
     words, types = Sharded(folder, "words", bounds, sizes), int(sizes.sum())
+    if types > MOST_WORDS:
+        raise ValueError(f"{types} distinct words; a pair's key has room for {MOST_WORDS}")
 
     def pair_keys() -> Callable[[np.ndarray], np.ndarray]:
         opened: dict = {}
@@ -226,7 +229,7 @@ def train(texts: DataFrame, text: str = "text") -> LanguageModel:
     def pair_shard(table: pa.Table) -> pa.Table:
         shard, keys, counts = _merged(table)
         save(folder, f"pairs-{shard}.keys", keys)
-        save(folder, f"pairs-{shard}.count", counts.astype(np.uint32))
+        save(folder, f"pairs-{shard}.count", counts)
         first = keys >> np.uint64(32)
         context, at = np.unique(first, return_index=True)
         sums = [np.add.reduceat((counts == n) if n < 3 else (counts > 2), at, dtype=np.int64) for n in (1, 2, 3)]
@@ -276,7 +279,7 @@ def token_probabilities(model: LanguageModel, hashes: np.ndarray, opened: dict)
     known = (ids >= 0) & (context >= 0)
     pair = np.full(len(ids), -1)
     pair[known] = model.pairs.find(context[known].astype(np.uint64) << np.uint64(32) | ids[known].astype(np.uint64), opened)
-    times = model.pairs.values("count", np.uint32, pair, opened).astype(np.int64)
+    times = model.pairs.values("count", np.int64, pair, opened)
     at = np.full(len(ids), -1)
     at[context >= 0] = model.contexts.find(context[context >= 0].astype(np.uint64), opened)
     total, once, twice, more = (model.contexts.values(kind, np.int64, at, opened) for kind in ("total", "once", "twice", "more"))
