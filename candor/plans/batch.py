@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from candor.functions.arrays import ids_from_json_text, ids_joined, ids_to_json_text
 from candor.functions.payloads import message_json, request_json
-from candor.operators import audits, exclusions as ex, ledger as led, replies, schedule, selection as sel, spreading
+from candor.operators import affinity, audits, exclusions as ex, ledger as led, replies, schedule, selection as sel, spreading
 from candor.plans.inputs import RunInputs
 from candor.sources import responses, sheets
 
 RUN_DATE = "2024-02-01"
 RUN_START = "2024-02-01 00:00:00"
 AS_OF_CUTOFF = "2024-07-01"
+UNSCORED_CUTOFF = "2024-10-01"
 
 
 # Sheets -----------------------------------------------------------------------------------------
@@ -222,6 +223,18 @@ def spread_recommendations(spark: SparkSession, root: str) -> DataFrame:
     return spreading.spread(eligible(RunInputs(spark, root)))
 
 
+def unscored_recommendations(spark: SparkSession, root: str, cutoff: str = UNSCORED_CUTOFF) -> DataFrame:
+    """Whom to recommend for postings that the score table leaves out, learned from applications before ``cutoff``."""
+    inp = RunInputs(spark, root)
+    applications = inp.applications.filter(F.col("created_at") < F.to_timestamp_ntz(F.lit(cutoff)))
+    ledger = inp.ledger.filter(F.col("recommend_at") < F.to_date(F.lit(cutoff)))
+    postings = affinity.unscored_postings(inp.jobs, inp.scores)
+    applied = ex.applicant_pairs(applications, ex.posting_map(inp.jobs), inp.users).dropna().distinct()
+    allowed = sel.allowed_candidates(inp.users).join(ex.staff_ids(inp.staff), "candidate_id", "left_anti")
+    excluded = ex.history_pairs(postings, applications, inp.jobs, inp.users, ledger).distinct()
+    return affinity.best_by_affinity(postings, affinity.activity(inp.users, applied), applied, allowed, excluded)
+
+
 def topk_scores(spark: SparkSession, root: str) -> DataFrame:
     """The 100 highest-scored candidates of every scored posting, no filters."""
     return sel.topk_scores(RunInputs(spark, root).scores)
