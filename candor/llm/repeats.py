@@ -2,15 +2,19 @@
 
 Every byte covered by a string of ``LENGTH`` bytes that also starts earlier (in a document with a smaller
 key, or further left in the same one) is removed; the first occurrence stays. Strings are compared by
-64-bit hash and never cross documents.
+64-bit hash and never cross documents. ``repeat_groups`` lists the repeated strings with all their places.
 
 All windows of ``LENGTH`` bytes would be far more data than the texts, so windows are handled in runs. The
 signature of a window is the smallest hash of its ``GRAM``-byte parts; equal windows have equal signatures,
 and neighbouring windows mostly share theirs. Three passes over the texts find
 
 1. runs (as whole strings) that occur more than once, and signatures with more than one different run;
-2. of such signatures, and of runs that hold theirs twice, the windows that occur more than once;
-3. what to remove: runs that occurred earlier as a whole, and single windows that occurred earlier.
+2. the different runs of such signatures, and runs that hold theirs twice. Those of one signature meet in one
+   task, which sorts their suffixes and scans the intervals of common prefixes for maximal repeats;
+3. what to remove: runs that occurred earlier as a whole, and windows of repeats that occurred earlier.
+
+A signature with more than ``CROWDED`` different runs, such as a common phrase among ever new words, would be too
+much for one task. The windows of its runs are dealt by their own hashes and grouped one by one.
 
 Between the passes only sorted tables of hashes with their first positions are kept, in the shared folder
 of ``spark.checkpoint.dir``, from where workers map them. Tasks send each shard their first occurrence of a
@@ -32,13 +36,33 @@ from pyspark.sql import functions as F
 
 from candor.llm.language_model import Sharded, pack, save, shard_bounds, shared_folder, unpack
 from candor.llm.stored import stored
+from candor.llm.suffix_intervals import maximal_repeats
 from candor.llm.word_hashes import blocks, mixed, powers
 
 LENGTH = 100
 GRAM = 24
+SPAN = LENGTH - GRAM + 1  # parts of a window, and most windows of a run
+CROWDED = 10_000
 LAST_KEY = (1 << 63) - 1
 _BYTES = np.random.default_rng(20240502).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 PACKED = "shard int, keys binary, docs binary, starts binary, signatures binary"
+PIECES = "shard int, keys binary, docs binary, starts binary, sizes binary, data binary"
+MEMBERS = "shard int, size long, passage long, length long, run long, doc_id long, run_start long, offset long"
+
+
+def running_sums(data: np.ndarray) -> np.ndarray:
+    """Sums of which ``string_hashes`` takes the hash of any part of the data."""
+    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTES[data] * powers(len(data) + 1)[0][:len(data)], dtype=np.uint64)])
+
+
+def string_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of the byte strings from start to end (exclusive)."""
+    return mixed((sums[end] - sums[start]) * powers(len(sums))[1][start] + (end - start).astype(np.uint64))
+
+
+def spread(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """All positions from each start on, ``size`` of them, one after another."""
+    return np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)
 
 
 class Runs(NamedTuple):
@@ -51,12 +75,8 @@ class Runs(NamedTuple):
     sums: np.ndarray
     grams: np.ndarray
 
-    def hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """Hashes of the byte strings from start to end (exclusive)."""
-        return mixed((self.sums[end] - self.sums[start]) * powers(len(self.sums))[1][start] + (end - start).astype(np.uint64))
-
     def whole(self) -> np.ndarray:
-        return self.hashes(self.first, self.last + LENGTH)
+        return string_hashes(self.sums, self.first, self.last + LENGTH)
 
     def loops(self, chosen: np.ndarray) -> np.ndarray:
         """Which of the chosen runs hold their signature twice; only these can repeat a window in themselves."""
@@ -72,22 +92,20 @@ class Runs(NamedTuple):
     def windows(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and text number of every window of the chosen runs."""
         size = (self.last - self.first + 1)[chosen]
-        start = np.arange(size.sum()) + np.repeat(self.first[chosen] - np.cumsum(size) + size, size)
-        return start, np.repeat(self.text[chosen], size)
+        return spread(self.first[chosen], size), np.repeat(self.text[chosen], size)
 
 
 def find_runs(data: np.ndarray, offsets: np.ndarray) -> Runs:
     """Cut the windows of the texts that ``blocks`` yields into runs."""
-    up, down = powers(len(data) + 1)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTES[data] * up[:len(data)], dtype=np.uint64)])
+    sums, down = running_sums(data), powers(len(data) + 1)[1]
     n = len(data) - LENGTH + 1
     if n <= 0:
         none = np.zeros(0, np.int64)
         return Runs(none, none, none.astype(np.uint64), none, sums, none)
     low = grams = mixed((sums[GRAM:] - sums[:-GRAM]) * down[:len(data) - GRAM + 1])
-    span, width = LENGTH - GRAM + 1, 1
-    while width < span:  # low[i] is the least hash of the next ``width`` parts
-        step = min(width, span - width)
+    width = 1
+    while width < SPAN:  # low[i] is the least hash of the next ``width`` parts
+        step = min(width, SPAN - width)
         low = np.minimum(low[:-step], low[step:])
         width += step
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:n]
@@ -95,6 +113,8 @@ def find_runs(data: np.ndarray, offsets: np.ndarray) -> Runs:
     if not len(starts):
         return Runs(starts, starts, low[:0], starts, sums, low)
     new = np.append(True, (low[starts[1:]] != low[starts[:-1]]) | (np.diff(starts) != 1))
+    place = np.arange(len(new))
+    new |= (place - np.maximum.accumulate(np.where(new, place, 0))) % SPAN == 0  # runs that hold their signature often
     at = np.flatnonzero(new)
     return Runs(starts[at], starts[np.append(at[1:], len(starts)) - 1], low[starts[at]], text[starts[at]], sums, grams)
 
@@ -138,15 +158,94 @@ def _places(rows: DataFrame, choose: Callable[[], Callable], bounds: np.ndarray)
     return rows.mapInArrow(scan, PACKED)
 
 
-def _saved_firsts(folder: str, name: str, table: pa.Table) -> tuple[int, int, np.ndarray]:
-    """Save the keys of a shard that occur more than once, with their first place."""
-    keys, docs, starts, signatures = (np.concatenate([unpack(x.as_py()) for x in table[c]]) for c in ("keys", "docs", "starts", "signatures"))
+def _save_firsts(folder: str, name: str, keys: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """Save the keys that occur more than once, with their first place; returns ``first_of_each`` and how many were saved."""
     order, at = first_of_each(keys, docs, starts)
-    shard, again = table["shard"][0].as_py(), at[np.diff(np.append(at, len(keys))) > 1]
-    save(folder, f"{name}-{shard}.keys", keys[order[again]])
-    save(folder, f"{name}-{shard}.doc", docs[order[again]])
-    save(folder, f"{name}-{shard}.start", starts[order[again]])
-    return shard, len(again), signatures[order[at]]
+    again = order[at[np.diff(np.append(at, len(keys))) > 1]]
+    for kind, values in (("keys", keys), ("doc", docs), ("start", starts)):
+        save(folder, f"{name}.{kind}", values[again])
+    return order, at, len(again)
+
+
+def _pieces(rows: DataFrame, choose: Callable[[], Callable], bounds: np.ndarray) -> DataFrame:
+    """Packed runs with their bytes, dealt by signature, and single windows, dealt by hash.
+
+    ``choose()`` tells for the runs of a block which to send whole and which window by window.
+    """
+    def packed(keys: np.ndarray, docs: np.ndarray, starts: np.ndarray, sizes: np.ndarray, data: np.ndarray) -> pa.RecordBatch:
+        order = np.argsort(keys, kind="stable")
+        data = data[spread((np.cumsum(sizes) - sizes)[order], sizes[order])]
+        keys, docs, starts, sizes = keys[order], docs[order], starts[order], sizes[order]
+        cuts, ends = np.append(np.searchsorted(keys, bounds), len(keys)), np.append(0, np.cumsum(sizes))
+        full = np.flatnonzero(np.diff(cuts))
+        columns = [pa.array([pack(v[cuts[i]:cuts[i + 1]]) for i in full], pa.binary()) for v in (keys, docs, starts, sizes)]
+        texts = pa.array([data[ends[cuts[i]]:ends[cuts[i + 1]]].tobytes() for i in full], pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(full.astype(np.int32)), *columns, texts], ["shard", "keys", "docs", "starts", "sizes", "data"])
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chosen_of, parts, size = choose(), [], 0
+        for batch in batches:
+            docs = batch.column(0).to_numpy()
+            for first, _, data, offsets in blocks(batch.column(1)):
+                runs = find_runs(data, offsets)
+                whole, single = map(np.flatnonzero, chosen_of(runs, docs[first:], offsets))
+                length = (runs.last - runs.first + LENGTH)[whole]
+                start, text = runs.windows(single)
+                order, at = first_of_each(keys := string_hashes(runs.sums, start, start + LENGTH), docs[first + text], start)
+                start, text, keys = (v[order[np.unique(np.append(at, np.minimum(at + 1, len(order) - 1)))]] if len(order) else v for v in (start, text, keys))
+                parts.append((np.append(runs.signature[whole], keys), docs[first + np.append(runs.text[whole], text)],
+                              np.append(runs.first[whole] - offsets[runs.text[whole]], start - offsets[text]),
+                              np.append(length, np.zeros(len(start), np.int64)), data[spread(runs.first[whole], length)]))
+                size += length.sum() + 24 * len(start)
+                if size > 1 << 24:
+                    yield packed(*map(np.concatenate, zip(*parts, strict=True)))
+                    parts, size = [], 0
+        if parts:
+            yield packed(*map(np.concatenate, zip(*parts, strict=True)))
+
+    return rows.mapInArrow(scan, PIECES)
+
+
+def _repeats_of_shard(folder: str, table: pa.Table) -> pa.Table:
+    """Save the repeated windows of a shard with their first places; returns their number and the maximal repeats."""
+    shard, base, parts = table["shard"][0].as_py(), 0, []
+    for row in table.to_batches(max_chunksize=1):
+        keys, docs, starts, sizes = (unpack(row[c][0].as_py()).astype(kind) for c, kind in
+                                     (("keys", np.uint64), ("docs", np.int64), ("starts", np.int64), ("sizes", np.int64)))
+        data = np.frombuffer(row["data"][0].as_py(), np.uint8)
+        sums, begin, n = running_sums(data), np.cumsum(sizes) - sizes, np.maximum(sizes - LENGTH + 1, 1)
+        offset, whole = spread(np.zeros(len(n), np.int64), n), np.repeat(sizes > 0, n)
+        at = np.repeat(begin, n) + offset
+        hashes = np.repeat(keys, n)
+        hashes[whole] = string_hashes(sums, at[whole], at[whole] + LENGTH)
+        left = np.where(offset > 0, data[at - 1].astype(np.int16) if len(data) else 0, -1)
+        parts.append((hashes, np.repeat(docs, n), np.repeat(starts, n), offset, np.where(whole, at + base, -1), np.repeat(sizes, n) - offset - LENGTH,
+                      left, np.repeat(string_hashes(sums, begin, begin + sizes), n), data))
+        base += len(data)
+    keys, docs, starts, offset, at, room, left, run, data = map(np.concatenate, zip(*parts, strict=True))
+    order, first, n_saved = _save_firsts(folder, f"windows-{shard}", keys, docs, starts + offset)
+
+    # Suffixes that may begin a maximal repeat: several places, and not all after the same byte.
+    sizes = np.diff(np.append(first, len(order)))
+    low, high = (f.reduceat(left[order], first) if len(first) else left for f in (np.minimum, np.maximum))
+    usable = (sizes > 1) & ((low < 0) | (low != high)) & (at[order[first]] >= 0)
+    group, order = np.repeat(np.arange(len(first)), sizes)[np.repeat(usable, sizes)], order[np.repeat(usable, sizes)]
+    again = np.append(False, (group[1:] == group[:-1]) & (docs[order[1:]] == docs[order[:-1]])
+                      & ((starts + offset)[order[1:]] == (starts + offset)[order[:-1]]))[:len(order)]  # repeated rows
+    group, order = group[~again], order[~again]
+    found = maximal_repeats(data, at[order], room[order], left[order], group, LENGTH)
+    passages = np.zeros(len(found.length), np.uint64)
+    for i in range(0, len(passages), 10_000):
+        size = found.length[i:i + 10_000]
+        end = np.cumsum(size)
+        passages[i:i + 10_000] = string_hashes(running_sums(data[spread(at[order[found.order[found.first[i:i + 10_000]]]], size)]), end - size, end)
+    times = found.last - found.first + 1
+    member = order[found.order[spread(found.first, times)]] if len(times) else order[:0]
+    one, none = pa.nulls(1, pa.int64()), pa.nulls(len(member), pa.int64())
+    values = [np.repeat(passages, times).view(np.int64), np.repeat(found.length, times), run[member].view(np.int64), docs[member], starts[member], offset[member]]
+    names = ["passage", "length", "run", "doc_id", "run_start", "offset"]
+    return pa.table({"shard": pa.array([shard] * (len(member) + 1), pa.int32()), "size": pa.chunked_array([pa.array([n_saved], pa.int64()), none]),
+                     **{name: pa.chunked_array([one, pa.array(v, pa.int64())]) for name, v in zip(names, values, strict=True)}})
 
 
 def _is_earlier(table: Sharded, keys: np.ndarray, docs: np.ndarray, starts: np.ndarray, opened: dict) -> np.ndarray:
@@ -161,11 +260,31 @@ def _table(folder: str, name: str, bounds: np.ndarray, made: pa.Table) -> Sharde
     return Sharded(folder, name, bounds, sizes)
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document row: ``doc_id``, ``kept`` (the remaining bytes) and the removed ``spans`` (byte
-    offsets, end exclusive)."""
-    rows = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(LAST_KEY)).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    folder = shared_folder(docs.sparkSession, "repeats")
+class Index(NamedTuple):
+    """What occurs more than once: whole runs, and windows of different runs, with first places; and the maximal repeats."""
+
+    runs: Sharded
+    several: Sharded
+    crowded: Sharded
+    windows: Sharded
+    members: DataFrame | None
+
+    def classify(self, runs: Runs, docs: np.ndarray, offsets: np.ndarray, opened: dict) -> tuple[np.ndarray, np.ndarray]:
+        """Runs that occurred earlier as a whole, and other runs with windows that may have."""
+        earlier = _is_earlier(self.runs, runs.whole(), docs[runs.text], runs.first - offsets[runs.text], opened)
+        maybe = ~earlier & (self.several.find(runs.signature, opened) >= 0)
+        alone = np.flatnonzero(~earlier & ~maybe)
+        maybe[alone] = runs.loops(alone)
+        return earlier, maybe
+
+
+def _rows_of(docs: DataFrame, key: str, text: str) -> DataFrame:
+    return docs.select(F.coalesce(F.col(key).cast("long"), F.lit(LAST_KEY)).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+
+
+def _index(rows: DataFrame) -> Index:
+    """The first two passes."""
+    folder = shared_folder(rows.sparkSession, "repeats")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bounds = shard_bounds(1 << 64, size // 24)
 
@@ -173,43 +292,82 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         return lambda runs, docs, offsets: (runs.whole(), runs.text, runs.first, runs.signature)
 
     def run_shard(table: pa.Table) -> pa.Table:
-        shard, n, signatures = _saved_firsts(folder, "runs", table)
-        signatures = np.sort(signatures)
+        keys, docs, starts, signatures = (np.concatenate([unpack(x.as_py()) for x in table[c]]) for c in ("keys", "docs", "starts", "signatures"))
+        shard = table["shard"][0].as_py()
+        order, at, n = _save_firsts(folder, f"runs-{shard}", keys, docs.astype(np.int64), starts)
+        signatures = np.sort(signatures[order[at]])
         cuts = np.append(np.searchsorted(signatures, bounds), len(signatures))
         return pa.table({"own": pa.array([shard] * len(bounds), pa.int32()), "size": [n] * len(bounds), "shard": pa.array(range(len(bounds)), pa.int32()),
                          "keys": pa.array([pack(signatures[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary())})
 
     def signature_shard(table: pa.Table) -> pa.Table:
         found, times = np.unique(np.concatenate([unpack(k.as_py()) for k in table["keys"]]), return_counts=True)
-        save(folder, f"signatures-{table['shard'][0].as_py()}.keys", found[times > 1])
-        return pa.table({"shard": table["shard"][:1], "size": [int((times > 1).sum())]})
+        shard = table["shard"][0].as_py()
+        save(folder, f"signatures-{shard}.keys", found[times > 1])
+        save(folder, f"crowded-{shard}.keys", found[times > CROWDED])
+        return pa.table({"shard": table["shard"][:1], "size": [int((times > 1).sum())], "crowded": [int((times > CROWDED).sum())]})
 
     distinct = stored(_places(rows, all_runs, bounds).groupBy("shard").applyInArrow(run_shard, "own int, size long, shard int, keys binary"), "runs")
-    runs_table = _table(folder, "runs", bounds, distinct.select(F.col("own").alias("shard"), "size").distinct().toArrow())
-    several = _table(folder, "signatures", bounds, distinct.select("shard", "keys").groupBy("shard").applyInArrow(signature_shard, "shard int, size long").toArrow())
-
-    def open_runs(runs: Runs, docs: np.ndarray, offsets: np.ndarray, opened: dict) -> tuple[np.ndarray, np.ndarray]:
-        """Runs that occurred earlier as a whole, and other runs with windows that may have."""
-        earlier = _is_earlier(runs_table, runs.whole(), docs[runs.text], runs.first - offsets[runs.text], opened)
-        maybe = ~earlier & (several.find(runs.signature, opened) >= 0)
-        alone = np.flatnonzero(~earlier & ~maybe)
-        maybe[alone] = runs.loops(alone)
-        return earlier, maybe
+    runs = _table(folder, "runs", bounds, distinct.select(F.col("own").alias("shard"), "size").distinct().toArrow())
+    signatures = distinct.select("shard", "keys").groupBy("shard").applyInArrow(signature_shard, "shard int, size long, crowded long").toArrow()
+    crowded = _table(folder, "crowded", bounds, signatures.select(["shard", "crowded"]).rename_columns(["shard", "size"]))
+    index = Index(runs, _table(folder, "signatures", bounds, signatures), crowded, runs, None)
 
-    def shared_windows() -> Callable:
+    def different_runs() -> Callable:
         opened: dict = {}
 
-        def choose(runs: Runs, docs: np.ndarray, offsets: np.ndarray) -> tuple:
-            start, text = runs.windows(open_runs(runs, docs, offsets, opened)[1])
-            return runs.hashes(start, start + LENGTH), text, start, np.zeros(len(start), np.uint64)
+        def choose(runs: Runs, docs: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            maybe = index.classify(runs, docs, offsets, opened)[1]
+            single = maybe & (crowded.find(runs.signature, opened) >= 0)
+            return maybe & ~single, single
 
         return choose
 
-    def window_shard(table: pa.Table) -> pa.Table:
-        shard, n, _ = _saved_firsts(folder, "windows", table)
-        return pa.table({"shard": pa.array([shard], pa.int32()), "size": [n]})
+    members = stored(_pieces(rows, different_runs, bounds).groupBy("shard").applyInArrow(lambda table: _repeats_of_shard(folder, table), MEMBERS), "repeats")
+    windows = _table(folder, "windows", bounds, members.filter("size is not null").select("shard", "size").toArrow())
+    return index._replace(windows=windows, members=members.filter("size is null"))
+
+
+def repeat_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """All places of every repeated string: ``passage`` (its hash), ``length``, ``doc_id`` and ``start`` in bytes.
 
-    windows_table = _table(folder, "windows", bounds, _places(rows, shared_windows, bounds).groupBy("shard").applyInArrow(window_shard, "shard int, size long").toArrow())
+    Strings are as long as they can be within a run, so a long passage is listed as the runs it consists of.
+    Strings of crowded signatures are listed window by window.
+    """
+    rows = _rows_of(docs, key, text)
+    index = _index(rows)
+    tables = index._replace(members=None)
+
+    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opened: dict = {}
+        for batch in batches:
+            keys = batch.column(0).to_numpy()
+            for first, _, data, offsets in blocks(batch.column(1)):
+                runs = find_runs(data, offsets)
+                again, crowded = tables.runs.find(runs.whole(), opened) >= 0, tables.crowded.find(runs.signature, opened) >= 0
+                at, single = np.flatnonzero(again & ~crowded), np.flatnonzero(crowded)
+                start, text = runs.windows(single)
+                listed = np.repeat(again[single], (runs.last - runs.first + 1)[single]) \
+                    | (tables.windows.find(string_hashes(runs.sums, start, start + LENGTH), opened) >= 0)
+                start, text = np.append(runs.first[at], start[listed]), np.append(runs.text[at], text[listed])
+                size = np.append((runs.last - runs.first + LENGTH)[at], np.full(listed.sum(), LENGTH))
+                values = string_hashes(runs.sums, start, start + size).view(np.int64), size, keys[first + text], start - offsets[text]
+                yield pa.RecordBatch.from_arrays([pa.array(v, pa.int64()) for v in values], ["run", "size", "doc_id", "run_start"])
+
+    copies = rows.mapInArrow(repeated, "run long, size long, doc_id long, run_start long")
+    place = ["passage", "length", "doc_id", (F.col("run_start") + F.col("offset")).alias("start")]
+    found = copies.select(F.col("run").alias("passage"), F.col("size").alias("length"), "doc_id", F.col("run_start").alias("start")) \
+        .unionByName(index.members.select(*place)) \
+        .unionByName(index.members.select("passage", "length", "run", "offset").join(copies, "run").select(*place)).distinct()
+    several = found.groupBy("passage").agg(F.count("*").alias("n")).filter("n > 1")
+    return found.join(several, "passage", "left_semi").withColumn("doc_id", F.when(F.col("doc_id") != LAST_KEY, F.col("doc_id")))
+
+
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row per document row: ``doc_id``, ``kept`` (the remaining bytes) and the removed ``spans`` (byte
+    offsets, end exclusive)."""
+    rows = _rows_of(docs, key, text)
+    index = _index(rows)._replace(members=None)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         opened: dict = {}
@@ -218,9 +376,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             keys = batch.column(0).to_numpy()
             for first, last, data, offsets in blocks(batch.column(1)):
                 runs = find_runs(data, offsets)
-                earlier, maybe = open_runs(runs, keys[first:], offsets, opened)
+                earlier, maybe = index.classify(runs, keys[first:], offsets, opened)
                 start, text = runs.windows(maybe)
-                again = _is_earlier(windows_table, runs.hashes(start, start + LENGTH), keys[first + text], start - offsets[text], opened)
+                again = _is_earlier(index.windows, string_hashes(runs.sums, start, start + LENGTH), keys[first + text], start - offsets[text], opened)
                 change = np.zeros(len(data) + 1, np.int64)
                 np.add.at(change, np.concatenate([runs.first[earlier], start[again]]), 1)
                 np.add.at(change, np.concatenate([runs.last[earlier], start[again]]) + LENGTH, -1)
