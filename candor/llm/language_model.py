@@ -114,11 +114,13 @@ class Sharded(NamedTuple):
     def keys(self, shard: int) -> np.ndarray:
         return mapped(self.folder, f"{self.name}-{shard}.keys", np.uint64)
 
-    def find(self, queries: np.ndarray, opened: dict) -> np.ndarray:
-        """The rank of each query among all keys, or -1. ``opened`` keeps the mapped arrays."""
-        order = np.argsort(queries)
+    def find(self, queries: np.ndarray, opened: dict, dealt: np.ndarray | None = None) -> np.ndarray:
+        """The rank of each query among all keys, or -1. ``opened`` keeps the mapped arrays; ``dealt`` holds the
+        values that decided each key's shard, if they are not the keys."""
+        dealt = queries if dealt is None else dealt
+        order = np.argsort(dealt)
         asked = queries[order]
-        cuts = np.append(np.searchsorted(asked, self.bounds), len(asked))
+        cuts = np.append(np.searchsorted(dealt[order], self.bounds), len(asked))
         before = np.concatenate([[0], np.cumsum(self.sizes)])
         found = np.full(len(asked), -1)
         for shard in np.flatnonzero((np.diff(cuts) > 0) & (self.sizes > 0)):

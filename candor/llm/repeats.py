@@ -197,7 +197,7 @@ def _pieces(rows: DataFrame, choose: Callable[[], Callable], bounds: np.ndarray)
                               np.append(runs.first[whole] - offsets[runs.text[whole]], start - offsets[text]),
                               np.append(length, np.zeros(len(start), np.int64)), data[spread(runs.first[whole], length)]))
                 size += length.sum() + 24 * len(start)
-                if size > 1 << 24:
+                if size > 1 << 22:
                     yield packed(*map(np.concatenate, zip(*parts, strict=True)))
                     parts, size = [], 0
         if parts:
@@ -208,48 +208,64 @@ def _pieces(rows: DataFrame, choose: Callable[[], Callable], bounds: np.ndarray)
 
 def _repeats_of_shard(folder: str, table: pa.Table) -> pa.Table:
     """Save the repeated windows of a shard with their first places; returns their number and the maximal repeats."""
-    shard, base, parts = table["shard"][0].as_py(), 0, []
+    shard, hashes, pieces, texts = table["shard"][0].as_py(), [], [], []
     for row in table.to_batches(max_chunksize=1):
         keys, docs, starts, sizes = (unpack(row[c][0].as_py()).astype(kind) for c, kind in
                                      (("keys", np.uint64), ("docs", np.int64), ("starts", np.int64), ("sizes", np.int64)))
         data = np.frombuffer(row["data"][0].as_py(), np.uint8)
         sums, begin, n = running_sums(data), np.cumsum(sizes) - sizes, np.maximum(sizes - LENGTH + 1, 1)
-        offset, whole = spread(np.zeros(len(n), np.int64), n), np.repeat(sizes > 0, n)
-        at = np.repeat(begin, n) + offset
-        hashes = np.repeat(keys, n)
-        hashes[whole] = string_hashes(sums, at[whole], at[whole] + LENGTH)
-        left = np.where(offset > 0, data[at - 1].astype(np.int16) if len(data) else 0, -1)
-        parts.append((hashes, np.repeat(docs, n), np.repeat(starts, n), offset, np.where(whole, at + base, -1), np.repeat(sizes, n) - offset - LENGTH,
-                      left, np.repeat(string_hashes(sums, begin, begin + sizes), n), data))
-        base += len(data)
-    keys, docs, starts, offset, at, room, left, run, data = map(np.concatenate, zip(*parts, strict=True))
-    order, first, n_saved = _save_firsts(folder, f"windows-{shard}", keys, docs, starts + offset)
-
-    # Suffixes that may begin a maximal repeat: several places, and not all after the same byte.
-    sizes = np.diff(np.append(first, len(order)))
+        at, found, whole = spread(begin, n), np.repeat(keys, n), np.repeat(sizes > 0, n)
+        found[whole] = string_hashes(sums, at[whole], at[whole] + LENGTH)
+        hashes.append(found)
+        pieces.append((docs, starts, sizes, n, string_hashes(sums, begin, begin + sizes)))
+        texts.append(data)
+    docs, starts, sizes, n, run = map(np.concatenate, zip(*pieces, strict=True))
+    data, keys = np.concatenate(texts), np.concatenate(hashes)
+    del texts, hashes
+
+    # Everything else is looked at for windows that occur more than once only.
+    twice = np.sort(keys)
+    twice = twice[1:][twice[1:] == twice[:-1]]
+    several = np.zeros(len(keys), bool)
+    for i in range(0, len(keys) if len(twice) else 0, 1 << 20):
+        part = keys[i:i + (1 << 20)]
+        several[i:i + (1 << 20)] = twice[np.minimum(np.searchsorted(twice, part), len(twice) - 1)] == part
+    window = np.flatnonzero(several)
+    keys, begin = keys[window], np.cumsum(n) - n
+    piece = np.searchsorted(begin, window, "right") - 1
+    offset = window - begin[piece]
+    del several, window, twice
+    order, first, n_saved = _save_firsts(folder, f"windows-{shard}", keys, docs[piece], starts[piece] + offset)
+
+    # Suffixes that may begin a maximal repeat: not all after the same byte.
+    at = (np.cumsum(sizes) - sizes)[piece] + offset
+    left = np.where(offset > 0, data[at - 1].astype(np.int16), -1) if len(data) else np.full(len(at), -1)
+    times = np.diff(np.append(first, len(order)))
     low, high = (f.reduceat(left[order], first) if len(first) else left for f in (np.minimum, np.maximum))
-    usable = (sizes > 1) & ((low < 0) | (low != high)) & (at[order[first]] >= 0)
-    group, order = np.repeat(np.arange(len(first)), sizes)[np.repeat(usable, sizes)], order[np.repeat(usable, sizes)]
-    again = np.append(False, (group[1:] == group[:-1]) & (docs[order[1:]] == docs[order[:-1]])
-                      & ((starts + offset)[order[1:]] == (starts + offset)[order[:-1]]))[:len(order)]  # repeated rows
-    group, order = group[~again], order[~again]
-    found = maximal_repeats(data, at[order], room[order], left[order], group, LENGTH)
-    passages = np.zeros(len(found.length), np.uint64)
-    for i in range(0, len(passages), 10_000):
-        size = found.length[i:i + 10_000]
-        end = np.cumsum(size)
-        passages[i:i + 10_000] = string_hashes(running_sums(data[spread(at[order[found.order[found.first[i:i + 10_000]]]], size)]), end - size, end)
-    times = found.last - found.first + 1
-    member = order[found.order[spread(found.first, times)]] if len(times) else order[:0]
-    one, none = pa.nulls(1, pa.int64()), pa.nulls(len(member), pa.int64())
-    values = [np.repeat(passages, times).view(np.int64), np.repeat(found.length, times), run[member].view(np.int64), docs[member], starts[member], offset[member]]
-    names = ["passage", "length", "run", "doc_id", "run_start", "offset"]
-    return pa.table({"shard": pa.array([shard] * (len(member) + 1), pa.int32()), "size": pa.chunked_array([pa.array([n_saved], pa.int64()), none]),
-                     **{name: pa.chunked_array([one, pa.array(v, pa.int64())]) for name, v in zip(names, values, strict=True)}})
-
-
-def _is_earlier(table: Sharded, keys: np.ndarray, docs: np.ndarray, starts: np.ndarray, opened: dict) -> np.ndarray:
-    at = table.find(keys, opened)
+    usable = np.repeat(((low < 0) | (low != high)) & (sizes[piece[order[first]]] > 0), times)
+    group, order = np.repeat(np.arange(len(first)), times)[usable], order[usable]
+    place = docs[piece[order]], (starts[piece] + offset)[order]
+    new = np.append(True, (group[1:] != group[:-1]) | (place[0][1:] != place[0][:-1]) | (place[1][1:] != place[1][:-1]))[:len(order)]  # not a repeated row
+    group, order = group[new], order[new]
+    members, begins = [], np.flatnonzero(np.append(True, group[1:] != group[:-1])[:len(group)])
+    cuts = np.unique(np.append(begins[np.searchsorted(begins, np.arange(0, len(group), 100_000))[:-1]], [0, len(group)]))
+    for a, b in zip(cuts, cuts[1:], strict=False):
+        some = order[a:b]
+        found = maximal_repeats(data, at[some], sizes[piece[some]] - offset[some] - LENGTH, left[some], group[a:b], LENGTH)
+        some, end = some[found.order], np.cumsum(found.length)
+        passage = string_hashes(running_sums(data[spread(at[some[found.first]], found.length)]), end - found.length, end)
+        count = found.last - found.first + 1
+        one = some[spread(found.first, count)]
+        members.append((np.repeat(passage, count).view(np.int64), np.repeat(found.length, count), run[piece[one]].view(np.int64),
+                        docs[piece[one]], starts[piece[one]], offset[one]))
+    columns = [np.concatenate(c) for c in zip(*members, strict=True)] or [np.zeros(0, np.int64)] * 6
+    none, names = pa.nulls(len(columns[0]), pa.int64()), ["passage", "length", "run", "doc_id", "run_start", "offset"]
+    return pa.table({"shard": pa.array([shard] * (len(none) + 1), pa.int32()), "size": pa.chunked_array([pa.array([n_saved], pa.int64()), none]),
+                     **{name: pa.chunked_array([pa.nulls(1, pa.int64()), pa.array(v, pa.int64())]) for name, v in zip(names, columns, strict=True)}})
+
+
+def _is_earlier(table: Sharded, keys: np.ndarray, docs: np.ndarray, starts: np.ndarray, opened: dict, dealt: np.ndarray | None = None) -> np.ndarray:
+    at = table.find(keys, opened, dealt)
     doc, start = table.values("doc", np.uint64, at, opened).astype(np.int64), table.values("start", np.uint64, at, opened).astype(np.int64)
     return (at >= 0) & ((doc < docs) | (doc == docs) & (start < starts))
 
@@ -277,6 +293,14 @@ class Index(NamedTuple):
         maybe[alone] = runs.loops(alone)
         return earlier, maybe
 
+    def windows_of(self, runs: Runs, chosen: np.ndarray, opened: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Start, text number and hash of every window of the chosen runs, and the values that dealt them to shards."""
+        start, text = runs.windows(chosen)
+        keys = string_hashes(runs.sums, start, start + LENGTH)
+        signature = runs.signature[chosen]
+        times = (runs.last - runs.first + 1)[chosen]
+        return start, text, keys, np.where(np.repeat(self.crowded.find(signature, opened) >= 0, times), keys, np.repeat(signature, times))
+
 
 def _rows_of(docs: DataFrame, key: str, text: str) -> DataFrame:
     return docs.select(F.coalesce(F.col(key).cast("long"), F.lit(LAST_KEY)).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
@@ -346,9 +370,9 @@ def repeat_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
                 runs = find_runs(data, offsets)
                 again, crowded = tables.runs.find(runs.whole(), opened) >= 0, tables.crowded.find(runs.signature, opened) >= 0
                 at, single = np.flatnonzero(again & ~crowded), np.flatnonzero(crowded)
-                start, text = runs.windows(single)
+                start, text, windows, dealt = tables.windows_of(runs, single, opened)
                 listed = np.repeat(again[single], (runs.last - runs.first + 1)[single]) \
-                    | (tables.windows.find(string_hashes(runs.sums, start, start + LENGTH), opened) >= 0)
+                    | (tables.windows.find(windows, opened, dealt) >= 0)
                 start, text = np.append(runs.first[at], start[listed]), np.append(runs.text[at], text[listed])
                 size = np.append((runs.last - runs.first + LENGTH)[at], np.full(listed.sum(), LENGTH))
                 values = string_hashes(runs.sums, start, start + size).view(np.int64), size, keys[first + text], start - offsets[text]
@@ -377,8 +401,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             for first, last, data, offsets in blocks(batch.column(1)):
                 runs = find_runs(data, offsets)
                 earlier, maybe = index.classify(runs, keys[first:], offsets, opened)
-                start, text = runs.windows(maybe)
-                again = _is_earlier(index.windows, string_hashes(runs.sums, start, start + LENGTH), keys[first + text], start - offsets[text], opened)
+                start, text, windows, dealt = index.windows_of(runs, np.flatnonzero(maybe), opened)
+                again = _is_earlier(index.windows, windows, keys[first + text], start - offsets[text], opened, dealt)
                 change = np.zeros(len(data) + 1, np.int64)
                 np.add.at(change, np.concatenate([runs.first[earlier], start[again]]), 1)
                 np.add.at(change, np.concatenate([runs.last[earlier], start[again]]) + LENGTH, -1)

@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from candor.llm import repeats
+from candor.llm import language_model, repeats
 from candor.llm.suffix_intervals import maximal_repeats
 
 
@@ -35,6 +35,7 @@ def test_maximal_repeats_of_a_short_string():
 @pytest.mark.parametrize("crowded", [10_000, 2])
 def test_groups_hold_all_places_and_cover_what_is_removed(spark, monkeypatch, crowded):
     monkeypatch.setattr(repeats, "CROWDED", crowded)
+    monkeypatch.setattr(language_model, "SHARD_KEYS", 200)  # several shards
     rng = random.Random(11)
     passages = ["".join(rng.choices("abcdefgh ", k=rng.randint(90, 400))) for _ in range(6)]
     texts = ["".join(rng.choice([p, p[:rng.randint(60, 200)], "".join(rng.choices("xyz ", k=30))]) for p in rng.choices(passages, k=5)) for _ in range(40)]
