@@ -47,7 +47,7 @@ LAST_KEY = (1 << 63) - 1
 _BYTES = np.random.default_rng(20240502).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 PACKED = "shard int, keys binary, docs binary, starts binary, signatures binary"
 PIECES = "shard int, keys binary, docs binary, starts binary, sizes binary, data binary"
-MEMBERS = "shard int, size long, passage long, length long, run long, doc_id long, run_start long, offset long"
+FOUND = "shard int, size long, passage long, length long, first long, last long, place long, run long, doc_id long, run_start long, offset long"
 
 
 def running_sums(data: np.ndarray) -> np.ndarray:
@@ -85,7 +85,7 @@ class Runs(NamedTuple):
             part = chosen[at:at + 10_000]
             size = self.last[part] - self.first[part] + LENGTH - GRAM + 1
             begin = np.cumsum(size) - size
-            same = self.grams[np.arange(size.sum()) + np.repeat(self.first[part] - begin, size)] == np.repeat(self.signature[part], size)
+            same = mixed(self.grams[np.arange(size.sum()) + np.repeat(self.first[part] - begin, size)]) == np.repeat(self.signature[part], size)
             out[at:at + 10_000] = np.add.reduceat(same, begin, dtype=np.int64) > 1
         return out
 
@@ -116,7 +116,8 @@ def find_runs(data: np.ndarray, offsets: np.ndarray) -> Runs:
     place = np.arange(len(new))
     new |= (place - np.maximum.accumulate(np.where(new, place, 0))) % SPAN == 0  # runs that hold their signature often
     at = np.flatnonzero(new)
-    return Runs(starts[at], starts[np.append(at[1:], len(starts)) - 1], low[starts[at]], text[starts[at]], sums, grams)
+    # Least hashes are small numbers; mixed again, they spread over all shards.
+    return Runs(starts[at], starts[np.append(at[1:], len(starts)) - 1], mixed(low[starts[at]]), text[starts[at]], sums, grams)
 
 
 def first_of_each(keys: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -252,16 +253,20 @@ def _repeats_of_shard(folder: str, table: pa.Table) -> pa.Table:
     for a, b in zip(cuts, cuts[1:], strict=False):
         some = order[a:b]
         found = maximal_repeats(data, at[some], sizes[piece[some]] - offset[some] - LENGTH, left[some], group[a:b], LENGTH)
-        some, end = some[found.order], np.cumsum(found.length)
+        order[a:b] = some = some[found.order]
+        end = np.cumsum(found.length)
         passage = string_hashes(running_sums(data[spread(at[some[found.first]], found.length)]), end - found.length, end)
-        count = found.last - found.first + 1
-        one = some[spread(found.first, count)]
-        members.append((np.repeat(passage, count).view(np.int64), np.repeat(found.length, count), run[piece[one]].view(np.int64),
-                        docs[piece[one]], starts[piece[one]], offset[one]))
-    columns = [np.concatenate(c) for c in zip(*members, strict=True)] or [np.zeros(0, np.int64)] * 6
-    none, names = pa.nulls(len(columns[0]), pa.int64()), ["passage", "length", "run", "doc_id", "run_start", "offset"]
-    return pa.table({"shard": pa.array([shard] * (len(none) + 1), pa.int32()), "size": pa.chunked_array([pa.array([n_saved], pa.int64()), none]),
-                     **{name: pa.chunked_array([pa.nulls(1, pa.int64()), pa.array(v, pa.int64())]) for name, v in zip(names, columns, strict=True)}})
+        members.append((passage.view(np.int64), found.length, found.first + a, found.last + a))
+    suffix = np.arange(len(order)), run[piece[order]].view(np.int64), docs[piece[order]], starts[piece[order]], offset[order]
+    strings = [np.concatenate(c) for c in zip(*members, strict=True)] or [np.zeros(0, np.int64)] * 4
+
+    def rows(names: str, columns: list[np.ndarray]) -> pa.Table:
+        columns = dict(zip(names.split(), columns, strict=True))
+        n = len(next(iter(columns.values())))
+        return pa.table({name: pa.array(columns[name], pa.int64()) if name in columns else pa.nulls(n, pa.int64()) for name in
+                         (part.split()[0] for part in FOUND.split(", ")[1:])}).add_column(0, "shard", pa.array(np.full(n, shard), pa.int32()))
+
+    return pa.concat_tables([rows("size", [np.array([n_saved])]), rows("passage length first last", strings), rows("place run doc_id run_start offset", suffix)])
 
 
 def _is_earlier(table: Sharded, keys: np.ndarray, docs: np.ndarray, starts: np.ndarray, opened: dict, dealt: np.ndarray | None = None) -> np.ndarray:
@@ -347,9 +352,12 @@ def _index(rows: DataFrame) -> Index:
 
         return choose
 
-    members = stored(_pieces(rows, different_runs, bounds).groupBy("shard").applyInArrow(lambda table: _repeats_of_shard(folder, table), MEMBERS), "repeats")
-    windows = _table(folder, "windows", bounds, members.filter("size is not null").select("shard", "size").toArrow())
-    return index._replace(windows=windows, members=members.filter("size is null"))
+    found = stored(_pieces(rows, different_runs, bounds).groupBy("shard").applyInArrow(lambda table: _repeats_of_shard(folder, table), FOUND), "repeats")
+    windows = _table(folder, "windows", bounds, found.filter("size is not null").select("shard", "size").toArrow())
+    # A suffix belongs to every interval around it, so the two are stored apart and joined only where they are listed.
+    strings = found.filter("passage is not null").select("shard", "passage", "length", F.explode(F.sequence("first", "last")).alias("place"))
+    suffixes = found.filter("place is not null").select("shard", "place", "run", "doc_id", "run_start", "offset")
+    return index._replace(windows=windows, members=strings.join(suffixes, ["shard", "place"]))
 
 
 def repeat_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
