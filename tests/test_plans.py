@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from candor.plans import batch
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -55,3 +57,22 @@ def test_full_ranking_never_sorts_a_whole_posting_by_candidate(spark, data_dir):
         # Either the tie window over (posting, score) groups, or the histogram window whose rows are
         # one per (posting, score) and which orders by score alone.
         assert "candidate_id ASC" not in line or "[job_global_id, score]" in line
+
+
+def _over(plan: str, node: str) -> list[str]:
+    """Lines of the operators that take in what each ``node`` of a plan puts out."""
+    lines = [(re.match(r"[ :+\-]*", line).end(), line) for line in plan.splitlines()]
+    found = []
+    for at, (depth, line) in enumerate(lines):
+        if line[depth:].lstrip("*(0123456789) ").startswith(node):
+            for above, text in reversed(lines[:at]):
+                if above < depth:
+                    depth = above
+                    found.append(text)
+    return found
+
+
+@pytest.mark.parametrize("query", [batch.exclusion_pairs])
+def test_all_staff_of_all_postings_are_never_shuffled(spark, data_dir, query):
+    over = _over(_plan(query(spark, f"{data_dir}/sf0.01")), "BroadcastNestedLoopJoin")
+    assert over and not any(node in line for line in over for node in ("Exchange", "Sort ", "HashAggregate"))
