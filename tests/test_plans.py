@@ -72,7 +72,7 @@ def _over(plan: str, node: str) -> list[str]:
     return found
 
 
-@pytest.mark.parametrize("query", [batch.exclusion_pairs, batch.exclusion_sets, batch.exclusions_as_of, batch.flagship_exclusions, batch.recommend_requests])
+@pytest.mark.parametrize("query", [batch.exclusion_pairs, batch.exclusion_sets, batch.exclusions_as_of, batch.flagship_exclusions, batch.recommend_requests, batch.exclusion_text_roundtrip])
 def test_all_staff_of_all_postings_are_never_shuffled(spark, data_dir, query):
     over = _over(_plan(query(spark, f"{data_dir}/sf0.01")), "BroadcastNestedLoopJoin")
     assert over and not any(node in line for line in over for node in ("Exchange", "Sort ", "HashAggregate"))
