@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from candor.plans import batch, recommender
+from candor.plans import batch, maintenance, recommender
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -74,7 +74,7 @@ def _over(plan: str, node: str) -> list[str]:
 
 @pytest.mark.parametrize("query", [batch.exclusion_pairs, batch.exclusion_sets, batch.exclusions_as_of, batch.flagship_exclusions,
                                    batch.recommend_requests, batch.exclusion_text_roundtrip,
-                                   recommender.batch_recommend])
+                                   recommender.batch_recommend, maintenance.exclusion_refresh])
 def test_all_staff_of_all_postings_are_never_shuffled(spark, data_dir, query):
     over = _over(_plan(query(spark, f"{data_dir}/sf0.01")), "BroadcastNestedLoopJoin")
     assert over and not any(node in line for line in over for node in ("Exchange", "Sort ", "HashAggregate"))
