@@ -185,3 +185,14 @@ def test_failed_stretches_equal_a_plain_loop(spark):
             expected.append(last[job])
     found = failed_stretches(spark.createDataFrame(replies, SCHEMAS["rec_responses"]))
     assert rows(found, *found.columns) == sorted(map(tuple, expected))
+
+
+def test_stored_requests_hold_staff_once(spark, scratch):
+    from candor.plans import run
+    ws = run.RunWorkspace(spark, _case(spark, scratch, []), f"{scratch}/calls")
+    route = recommender.CallRoute(ws, lambda row: row["request"])
+    run.execute_run(ws, run.RunParams(), route=route)
+    stored = route.requests.read("run-1").collect()
+    assert len(stored) == 3 and not any("s1" in row["own_ids"] for row in stored)
+    assert "request" not in route.answers("run-1").columns
+    assert all("s1" in json.loads(row["response"])["exclude_global_ids"] for row in route.answers("run-1").collect())
