@@ -196,3 +196,19 @@ def test_stored_requests_hold_staff_once(spark, scratch):
     assert len(stored) == 3 and not any("s1" in row["own_ids"] for row in stored)
     assert "request" not in route.answers("run-1").columns
     assert all("s1" in json.loads(row["response"])["exclude_global_ids"] for row in route.answers("run-1").collect())
+
+
+def test_a_restarted_call_run_sends_the_requests_of_its_first_start(spark, scratch):
+    from candor.plans import run
+    root = _case(spark, scratch, [])
+    ws = run.RunWorkspace(spark, root, f"{scratch}/calls")
+    route = recommender.CallRoute(ws, lambda row: row["request"], stop_after=1)
+    try:
+        run.execute_run(ws, run.RunParams(), route=route)
+    except run.RunInterrupted:
+        pass
+    # Staff made up for the test, landed between the two starts.
+    spark.createDataFrame([("late", "late@staff.example.com")], SCHEMAS["staff_emails"]).write.mode("append").parquet(f"{root}/staff_emails.parquet")
+    run.execute_run(ws, run.RunParams(), route=recommender.CallRoute(ws, lambda row: row["request"]))
+    sent = [json.loads(row["response"])["exclude_global_ids"] for row in route.answers("run-1").collect()]
+    assert len(sent) == 3 and all("s1" in ids and "late" not in ids for ids in sent)
