@@ -112,7 +112,8 @@ def _ledger_rows(outbox: DataFrame, ledger: DataFrame) -> DataFrame:
     rows = outbox.select(F.col("job_global_id").alias("job_id"), "recommend_at", "candidate_id")
     held = ledger.select("job_id", decode_json_id(F.col("candidate_id")).alias("candidate_id")) \
         .filter(F.col("candidate_id").isNotNull())
-    fresh = rows.join(held, ["job_id", "candidate_id"], "left_anti")
+    # The ledger only grows, and its files are small next to its rows in memory, so it is never broadcast.
+    fresh = rows.join(held.hint("merge"), ["job_id", "candidate_id"], "left_anti")
     return fresh.select("job_id", "recommend_at", encode_json_id(F.col("candidate_id")).alias("candidate_id"))
 
 

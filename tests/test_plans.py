@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 
 import pytest
+from builders import SCHEMAS, T0, rows
 
-from candor.plans import batch, maintenance, recommender
+from candor.plans import batch, maintenance, recommender, run
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -78,3 +79,11 @@ def _over(plan: str, node: str) -> list[str]:
 def test_all_staff_of_all_postings_are_never_shuffled(spark, data_dir, query):
     over = _over(_plan(query(spark, f"{data_dir}/sf0.01")), "BroadcastNestedLoopJoin")
     assert over and not any(node in line for line in over for node in ("Exchange", "Sort ", "HashAggregate"))
+
+
+def test_the_ledger_is_not_broadcast_to_a_run(spark):
+    outbox = spark.createDataFrame([("j1", T0.date(), "u1"), ("j1", T0.date(), "u2")], "job_global_id string, recommend_at date, candidate_id string")
+    ledger = spark.createDataFrame([("j1", T0.date(), '"u1"')], SCHEMAS["candidate_recs"]).localCheckpoint()
+    fresh = run._ledger_rows(outbox, ledger)
+    assert "SortMergeJoin" in _plan(fresh) and "Broadcast" not in _plan(fresh)
+    assert rows(fresh, "job_id", "candidate_id") == [("j1", '"u2"')]
