@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from builders import HEADER, T0, rows, sheet, write_tables
 from pyspark.sql import functions as F
 
@@ -67,6 +68,14 @@ def test_awkward_ids_survive_whole(spark, scratch):
     assert request["exclude_global_ids"] == ids
 
 
+@pytest.mark.parametrize("query", ["exclusion_sets", "flagship_exclusions", "recommend_requests", "exclusion_text_roundtrip", "exclusion_pairs"])
+def test_whole_lists_are_made_in_many_tasks(spark, scratch, query):
+    keys = [f"j{i}" for i in range(40)]
+    root = _case(spark, scratch, keys, jobs=[(i, k, "t", T0) for i, k in enumerate(keys)], staff_emails=[("s1", "s@staff.example.com")])
+    used = getattr(batch, query)(spark, root).rdd.glom().filter(len).count()
+    assert used >= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_single_posting_with_quote_in_key(spark, scratch):
     jobs = [(1, "o'x", "t", T0)]
     users = [(10, "u1", "", T0)]
