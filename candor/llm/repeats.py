@@ -311,11 +311,17 @@ def _rows_of(docs: DataFrame, key: str, text: str) -> DataFrame:
     return docs.select(F.coalesce(F.col(key).cast("long"), F.lit(LAST_KEY)).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
 
 
+def text_shards(size: int) -> np.ndarray:
+    """Bounds of shards for ``size`` bytes of text. One task works on all windows of a shard, which take many times
+    the memory of their bytes, so a shard gets the windows of about 16 MB."""
+    return shard_bounds(1 << 64, size // 8)
+
+
 def _index(rows: DataFrame) -> Index:
     """The first two passes."""
     folder = shared_folder(rows.sparkSession, "repeats")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bounds = shard_bounds(1 << 64, size // 24)
+    bounds = text_shards(size)
 
     def all_runs() -> Callable:
         return lambda runs, docs, offsets: (runs.whole(), runs.text, runs.first, runs.signature)

@@ -61,3 +61,8 @@ def test_groups_hold_all_places_and_cover_what_is_removed(spark, monkeypatch, cr
     assert covered == gone
     for r in repeats.remove_repeats(df).collect():
         assert {i for s in r["spans"] for i in range(s["start"], s["end"])} == gone[r["doc_id"]]
+
+
+def test_a_shard_gets_the_windows_of_few_bytes():
+    for size in (100_000_000, 500_000_000, 30_000_000_000):
+        assert size / len(repeats.text_shards(size)) <= 1 << 24
