@@ -218,7 +218,7 @@ def weighted_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.n
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, min_similarity: float) -> DataFrame:
-    """The pairs (``a``, ``b``) whose weighted sets are similar enough."""
+    """The pairs (``a``, ``b``) whose weighted sets are similar enough; each pair is to be given once."""
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, whole.num_rows, 64):
@@ -236,7 +236,7 @@ def _linked(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, min_similarity:
 
     # Only the texts of the pairs are dealt out to meet each other. The pairs are written first, so that their size is
     # known and Spark can send few of them to all texts instead of moving the texts.
-    pairs = stored(pairs.distinct(), "pairs")
+    pairs = stored(pairs, "pairs")
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     texts = stored(texts.select("node", "text").join(nodes, "node", "left_semi"), "compared")
     first = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
@@ -268,7 +268,8 @@ def duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, k
         links, labels = None, None
     else:
         # Most bands are settled by comparing their texts with one of them.
-        links = stored(_linked(open_bands.filter("node > a").select("a", F.col("node").alias("b")), texts, idf, min_similarity), "links")
+        pairs = open_bands.filter("node > a").select("a", F.col("node").alias("b")).distinct()
+        links = stored(_linked(pairs, texts, idf, min_similarity), "links")
         labels = components(links)
         # A text linked to its leader may still be the only link of one that is not, so all of a band's texts stay.
         classes = open_bands.join(labels, "node", "left").select("band", "node", F.coalesce("label", "node").alias("label"), F.lit(0).alias("total"))
@@ -284,7 +285,7 @@ def duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, k
             "band", "order", *[F.col(c).alias(f"{c}_a") for c in ("node", "label", "rest", "total")])
         possible = (F.col("label") != F.col("label_a")) & (order > F.col("order")) \
             & _enough(F.least("rest", "rest_a"), F.col("total"), F.col("total_a"), min_similarity)
-        pairs = open_bands.join(leaders, "band").filter(possible).select(F.least("node", "node_a").alias("a"), F.greatest("node", "node_a").alias("b"))
+        pairs = open_bands.join(leaders, "band").filter(possible).select(F.least("node", "node_a").alias("a"), F.greatest("node", "node_a").alias("b")).distinct()
         found = stored(_linked(pairs, unsettled, idf, min_similarity), "links")
         last = leaders.groupBy("band").agg(F.max("order").alias("last"))
         rest = open_bands.join(last, "band").filter(order > F.col("last")).drop("last", "label")
