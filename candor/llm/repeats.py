@@ -43,6 +43,7 @@ LENGTH = 100
 GRAM = 24
 SPAN = LENGTH - GRAM + 1  # parts of a window, and most windows of a run
 CROWDED = 10_000
+HASHED = 1 << 20
 LAST_KEY = (1 << 63) - 1
 _BYTES = np.random.default_rng(20240502).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 PACKED = "shard int, keys binary, docs binary, starts binary, signatures binary"
@@ -65,6 +66,19 @@ def spread(start: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)
 
 
+def passage_hashes(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Hashes of the strings of ``size`` bytes from each start on, which may overlap and be many times the data in all.
+
+    Sums and powers take many times the memory of what they are made from, so about ``HASHED`` bytes are hashed at once.
+    """
+    before, out = np.cumsum(size) - size, np.zeros(len(size), np.uint64)
+    cuts = np.append(np.flatnonzero(np.diff(before // HASHED, prepend=-1)), len(size))
+    for a, b in zip(cuts, cuts[1:], strict=False):
+        end = np.cumsum(size[a:b])
+        out[a:b] = string_hashes(running_sums(data[spread(start[a:b], size[a:b])]), end - size[a:b], end)
+    return out
+
+
 class Runs(NamedTuple):
     """Runs of windows with one signature: windows start at first .. last of the block's bytes."""
 
@@ -254,8 +268,7 @@ def _repeats_of_shard(folder: str, table: pa.Table) -> pa.Table:
         some = order[a:b]
         found = maximal_repeats(data, at[some], sizes[piece[some]] - offset[some] - LENGTH, left[some], group[a:b], LENGTH)
         order[a:b] = some = some[found.order]
-        end = np.cumsum(found.length)
-        passage = string_hashes(running_sums(data[spread(at[some[found.first]], found.length)]), end - found.length, end)
+        passage = passage_hashes(data, at[some[found.first]], found.length)
         members.append((passage.view(np.int64), found.length, found.first + a, found.last + a))
     suffix = np.arange(len(order)), run[piece[order]].view(np.int64), docs[piece[order]], starts[piece[order]], offset[order]
     strings = [np.concatenate(c) for c in zip(*members, strict=True)] or [np.zeros(0, np.int64)] * 4

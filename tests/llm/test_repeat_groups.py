@@ -32,6 +32,18 @@ def test_maximal_repeats_of_a_short_string():
         assert got == expected
 
 
+def test_long_overlapping_passages_are_hashed_in_parts(monkeypatch):
+    monkeypatch.setattr(repeats, "HASHED", 1000)
+    data, largest, sums = np.random.default_rng(5).integers(0, 256, 900, dtype=np.uint8), [], repeats.running_sums
+    start = np.arange(700)
+    size = 100 + start % 77
+    expected = [repeats.string_hashes(sums(data[a:a + n]), np.array([0]), np.array([n]))[0] for a, n in zip(start, size, strict=True)]
+    monkeypatch.setattr(repeats, "running_sums", lambda part: largest.append(len(part)) or sums(part))
+    assert repeats.passage_hashes(data, start, size).tolist() == expected
+    assert max(largest) < 1000 + 200
+    assert repeats.passage_hashes(data, start[:0], size[:0]).tolist() == []
+
+
 @pytest.mark.parametrize("crowded", [10_000, 2])
 def test_groups_hold_all_places_and_cover_what_is_removed(spark, monkeypatch, crowded):
     monkeypatch.setattr(repeats, "CROWDED", crowded)
