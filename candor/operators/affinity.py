@@ -11,7 +11,8 @@ A cohort is ``COHORT`` consecutive internal IDs, which are given in order of reg
 
 Postings are never paired with all people. Without near applicants, fit orders people alike for every posting,
 so the head of that one order is enough for them: as many people as the posting needs, plus one for each person
-it excludes. Only cohorts around a posting's own applicants are looked at person by person.
+it excludes. Only cohorts around a posting's own applicants are looked at person by person, and only those people
+who fit at least as well as the last of that head are kept.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from candor.operators.selection import DEFAULT_LIMIT, SCORE_VERSION, top_k
 
 COHORT = 50
+POSTINGS_PER_TASK = 1000
 
 
 def unscored_postings(jobs: DataFrame, scores: DataFrame, version: str = SCORE_VERSION) -> DataFrame:
@@ -72,13 +74,19 @@ def best_by_affinity(postings: DataFrame, people: DataFrame, applied: DataFrame,
 
     barred = excluded.groupBy("job_global_id").agg(F.count("*").alias("n_barred"))
     wanted = postings.join(barred, "job_global_id", "left").join(size, "job_global_id", "left").select(
-        "job_global_id", F.coalesce("expected", F.lit(0.0)).alias("expected"),
-        F.explode(F.sequence(F.lit(1).cast("long"), F.coalesce("n_barred", F.lit(0)) + limit)).alias("place"))
-    anyone = wanted.join(in_order(may), "place").withColumn("near", F.lit(0).cast("long"))
-    close = near.join(size, "job_global_id").join(may, "cohort")
-
+        "job_global_id", F.coalesce("expected", F.lit(0.0)).alias("expected"), F.lit(0).cast("long").alias("near"),
+        (F.coalesce("n_barred", F.lit(0)) + limit).alias("last"))
+    order = in_order(may)
     pair = ["job_global_id", "candidate_id"]
     fit = (1 + F.col("n_applied")) * (1 + F.col("near")) / (1 + F.col("expected"))
+    anyone = wanted.withColumn("place", F.explode(F.sequence(F.lit(1).cast("long"), "last"))).join(order, "place")
+    # At least ``limit`` of these people are open to the posting, so nobody who fits less than the last of them is needed.
+    least = wanted.join(order.withColumnRenamed("place", "last"), "last").select("job_global_id", fit.alias("least"))
+    close = near.join(size, "job_global_id").join(least, "job_global_id", "left").join(may, "cohort") \
+        .filter(F.col("least").isNull() | (fit >= F.col("least")))
+
     pairs = close.select(*pair, fit.alias("score")).unionByName(anyone.select(*pair, fit.alias("score")))
-    open_pairs = pairs.groupBy(*pair).agg(F.max("score").alias("score")).join(excluded, pair, "left_anti")
+    # With more postings there are more tasks, so that what one task holds does not grow.
+    tasks = max(int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions")), postings.count() // POSTINGS_PER_TASK)
+    open_pairs = pairs.repartition(tasks, *pair).groupBy(*pair).agg(F.max("score").alias("score")).join(excluded, pair, "left_anti")
     return top_k(open_pairs, limit).select("job_global_id", "rec_rank", "candidate_id", F.col("score").alias("fit"))
